@@ -1,0 +1,75 @@
+"""Runs reference SQL in DuckDB over a source folder and compares results with Spark's."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duck(source_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(source_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        return [_norm(x) for x in v.tolist()]
+    if isinstance(v, (list, tuple)):
+        return [_norm(x) for x in v]
+    return v
+
+
+def _close(a, b, tol):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, list) or isinstance(b, list):
+        return isinstance(a, list) and isinstance(b, list) and len(a) == len(b) and all(
+            _close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = []
+    for rec in pdf[columns].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _sort_key(row):
+    return tuple((v is None, str(v) if not isinstance(v, (int, float)) else "", v if isinstance(v, (int, float)) else 0)
+                 for v in row)
+
+
+def assert_same(spark_df, expected: pd.DataFrame, keys: list[str] | None = None, tol: float = 1e-6):
+    """Asserts that a Spark result equals the expected rows as a multiset, within ``tol``."""
+    got = spark_df.toPandas()
+    columns = list(spark_df.columns)
+    assert sorted(columns) == sorted(expected.columns), (columns, list(expected.columns))
+    order = keys or columns
+    g = sorted(rows_of(got, order + [c for c in columns if c not in order]), key=_sort_key)
+    e = sorted(rows_of(expected, order + [c for c in columns if c not in order]), key=_sort_key)
+    assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
+    for i, (x, y) in enumerate(zip(g, e)):
+        if not all(_close(a, b, tol) for a, b in zip(x, y)):
+            raise AssertionError(f"row {i} differs:\n spark {x}\n sql   {y}")
+    return len(g)
