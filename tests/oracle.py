@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -24,12 +25,14 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return [_norm(x) for x in v.tolist()]
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return [_norm(x) for x in v]
     return v
