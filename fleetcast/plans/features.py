@@ -30,6 +30,7 @@ from fleetcast.functions.timekeys import MICROS_PER_HOUR, elapsed_days, micros
 from fleetcast.operators import events as ev
 from fleetcast.operators import timeseries as tsops
 from fleetcast.plans.sqltext import FEATURES_CTE, fold
+from fleetcast.session import run_folder
 from fleetcast.sources.tables import FleetTables
 
 E, TS = S.ENTITY, S.TIME
@@ -119,9 +120,17 @@ def labeled_features_from(tables: FleetTables, snap_failures: bool = False) -> D
                                   tables.failures, tables.machines, snap_failures=snap_failures)
 
 
+def write_labeled_features(df: DataFrame, path: str) -> DataFrame:
+    """Writes the labelled table (one row per machine and time) and returns it read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def labeled_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship job: the 22-column labelled feature table of a source folder."""
-    return labeled_features_from(FleetTables(spark, source_dir))
+    """The flagship job: builds the 22-column labelled feature table of a source folder,
+    writes it below the session's storage root and returns the written table."""
+    df = labeled_features_from(FleetTables(spark, source_dir))
+    return write_labeled_features(df, f"{run_folder(spark, 'labeled-features')}/table")
 
 
 LABELED_FEATURES_SQL = "WITH" + FEATURES_CTE + f""",
