@@ -157,6 +157,46 @@ def replacement_recency(probes: DataFrame, maint: DataFrame, vocabulary: Sequenc
     return flags.unionByName(p).select(TS, E, "_rank", *days).where(F.col("_rank") == 1).drop("_rank")
 
 
+def replacement_recency_at_instants(probes: DataFrame, maint: DataFrame, vocabulary: Sequence[str] = S.COMPONENTS,
+                                    bucket_hours: int = S.BUCKET_HOURS, suffix: str = "_days") -> DataFrame:
+    """As-of recency for probes at arbitrary instants, safe for machines with very many instants.
+
+    Two levels instead of one per-machine sort of every instant:
+
+    1. per machine and bucket (a bounded number per machine), the latest
+       replacement of each component before the bucket starts, from a window
+       over bucket rows, plus the replacement times inside the bucket;
+    2. each probe joins its (machine, bucket) row, many-to-one, and takes the
+       later of the prefix and the in-bucket replacements at or before it.
+
+    The join spreads a busy machine's instants over its buckets, and the
+    in-bucket lists hold only that bucket's few replacements.
+    """
+    flags = maint.select(E, TS, bucket_floor(TS, bucket_hours).alias("_b"),
+                         *[c.alias(v) for c, v in zip(indicator_columns(F.col("comp"), vocabulary), vocabulary)])
+    in_bucket = flags.groupBy(E, "_b").agg(
+        *[F.max(F.when(F.col(v) == 1, F.col(TS))).alias(f"_max_{v}") for v in vocabulary],
+        *[F.collect_set(F.when(F.col(v) == 1, F.col(TS))).alias(f"_at_{v}") for v in vocabulary])
+    probe_buckets = probes.select(E, bucket_floor(TS, bucket_hours).alias("_b")).distinct()
+    null_t = F.lit(None).cast("timestamp_ntz")
+    empty = F.array().cast("array<timestamp_ntz>")
+    both = (probe_buckets.select(E, "_b", *[null_t.alias(f"_max_{v}") for v in vocabulary],
+                                 *[empty.alias(f"_at_{v}") for v in vocabulary])
+            .unionByName(in_bucket)
+            .groupBy(E, "_b").agg(*[F.max(f"_max_{v}").alias(f"_max_{v}") for v in vocabulary],
+                                  *[F.flatten(F.collect_list(f"_at_{v}")).alias(f"_at_{v}") for v in vocabulary]))
+    earlier = Window.partitionBy(E).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = both.select(E, "_b", *[F.max(f"_max_{v}").over(earlier).alias(f"_pre_{v}") for v in vocabulary],
+                             *[f"_at_{v}" for v in vocabulary])
+    joined = probes.withColumn("_b", bucket_floor(TS, bucket_hours)).join(per_bucket, [E, "_b"], "left")
+    days = []
+    for v in vocabulary:
+        inside = F.array_max(F.filter(f"_at_{v}", lambda x: x <= F.col(TS)))
+        last = F.greatest(F.col(f"_pre_{v}"), inside)
+        days.append(elapsed_days(F.col(TS), last).alias(f"{v}{suffix}"))
+    return joined.select(TS, E, *days)
+
+
 def days_since_replacement(telemetry: DataFrame, maint: DataFrame, start: str = S.RECENCY_START,
                            vocabulary: Sequence[str] = S.COMPONENTS) -> DataFrame:
     """Recency of every component at each distinct telemetry or maintenance instant after ``start``.
@@ -165,7 +205,7 @@ def days_since_replacement(telemetry: DataFrame, maint: DataFrame, start: str =
     restricted, after the as-of lookup.
     """
     probes = telemetry.select(E, TS).unionByName(maint.select(E, TS)).distinct()
-    out = replacement_recency(probes, maint, vocabulary)
+    out = replacement_recency_at_instants(probes, maint, vocabulary)
     return out.where(F.col(TS) > ntz(start))
 
 

@@ -1,11 +1,13 @@
 """Per-machine sensor time series: averaging, resampling, grids, fills and
 trailing-window statistics.
 
-Partitioning: raw readings are shuffled once, keyed by (machine, bucket), so
-a machine that reports far more often than the others (a test rig) spreads
-over many tasks. Both the per-instant average and the per-bucket first value
-then run in that stage. Only bucket-level rows, a few per machine and day,
-are shuffled by machine for the trailing windows.
+Partitioning: raw readings are shuffled once, keyed by (machine, instant),
+so a machine that reports far more often than the others (a test rig)
+spreads over all tasks. The per-bucket first value is then a mergeable
+aggregate combined map-side, so its shuffle carries about one row per
+bucket and task, however many readings a bucket holds. Only bucket-level
+rows, a few per machine and day, are shuffled by machine for the trailing
+windows.
 """
 
 from __future__ import annotations
@@ -34,12 +36,11 @@ def average_readings(telemetry: DataFrame, fields: Sequence[str] = S.SENSOR_FIEL
 
 def instant_readings(telemetry: DataFrame, fields: Sequence[str] = S.SENSOR_FIELDS,
                      bucket_hours: int = S.BUCKET_HOURS) -> DataFrame:
-    """Per-instant averages tagged with their bucket end, clustered by (machine, bucket).
+    """Per-instant averages tagged with their bucket end.
 
-    The explicit repartition lets the per-instant and the per-bucket
-    aggregates that follow share one shuffle.
+    Keyed by the instant, so no single machine or bucket lands in one task.
     """
-    tagged = telemetry.withColumn(_END, bucket_end(TS, bucket_hours)).repartition(E, _END)
+    tagged = telemetry.withColumn(_END, bucket_end(TS, bucket_hours))
     return tagged.groupBy(E, _END, TS).agg(*[F.avg(f).alias(f) for f in fields])
 
 
