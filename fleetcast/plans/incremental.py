@@ -53,7 +53,8 @@ class LabeledFeatureStore:
         self._schema = None
 
     def _write(self, df: DataFrame) -> None:
-        upsert_partitions(df.select(*LABELED_COLUMNS, F.to_date(TS).alias("day")), self.path, ["day"])
+        upsert_partitions(df.select(*LABELED_COLUMNS, F.to_date(TS).alias("day")), self.path, ["day"],
+                          cluster_by=[E])
 
     def build(self, inputs: FleetInputs) -> None:
         df = build_labeled_features(inputs.telemetry, inputs.errors, inputs.maint, inputs.failures, inputs.machines)

@@ -13,8 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def upsert_partitions(df: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Writes ``df`` partitioned by ``keys``, replacing only the partitions present in it."""
+def upsert_partitions(df: DataFrame, path: str, keys: Sequence[str], cluster_by: Sequence[str] = ()) -> None:
+    """Writes ``df`` partitioned by ``keys``, replacing only the partitions present in it.
+
+    With ``cluster_by``, rows are first range-partitioned by the keys and
+    those columns: each task then holds a contiguous slice of partitions,
+    so a partition gets one or a few files instead of one per task, and a
+    very large partition is still split across tasks by the extra columns.
+    """
+    if cluster_by:
+        df = df.repartitionByRange(*keys, *cluster_by)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*keys).parquet(path))
 

@@ -77,7 +77,7 @@ class TelemetryStore:
 
     def _write(self, rows: DataFrame, fields: Sequence[str]) -> None:
         out = rows.select(TS, E, *[F.col(f).cast("double") for f in fields], F.to_date(TS).alias(DAY))
-        upsert_partitions(out, f"{self.path}/data", [DAY])
+        upsert_partitions(out, f"{self.path}/data", [DAY], cluster_by=[E, TS])
 
     def upsert(self, batch: DataFrame) -> None:
         """Merges parsed batch rows (datetime not null) into the days they touch."""

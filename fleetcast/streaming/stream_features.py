@@ -67,7 +67,7 @@ class FeatureStreamState:
         sums = [F.sum(f).alias(f"{f}_sum") for f in FIELDS] + [F.count(f).alias(f"{f}_n") for f in FIELDS]
         partial = (clean.groupBy(E, _END, TS).agg(*sums)
                    .withColumn("day", F.to_date(_END)).withColumn("batch", F.lit(batch_id)))
-        upsert_partitions(partial, self.partials, ["day", "batch"])
+        upsert_partitions(partial, self.partials, ["day", "batch"], cluster_by=[E])
 
         touched = cut_lineage(partial.select(E, _END, "day").distinct())
         days = [r[0] for r in touched.select("day").distinct().collect()]
@@ -88,7 +88,7 @@ class FeatureStreamState:
         old = self._read(self.buckets, _schema(FIELDS), days).select(TS, E, *FIELDS)
         kept = old.join(touched.select(E, F.col(_END).alias(TS)), [E, TS], "left_anti")
         new_buckets = cut_lineage(kept.unionByName(rebuilt).withColumn("day", F.to_date(TS)))
-        upsert_partitions(new_buckets, self.buckets, ["day"])
+        upsert_partitions(new_buckets, self.buckets, ["day"], cluster_by=[E])
 
         # 3. Recompute the feature rows whose window covers a touched bucket.
         ranges = cut_lineage(touched.groupBy(E).agg(F.min(_END).alias("lo"), F.max(_END).alias("hi"))
@@ -106,7 +106,7 @@ class FeatureStreamState:
         stale = cur.join(ranges, E).where((F.col(TS) >= F.col("lo")) & (F.col(TS) <= F.col("hi"))).select(E, TS)
         result = cur.join(stale, [E, TS], "left_anti").unionByName(fresh)
         out = cut_lineage(result.withColumn("day", F.to_date(TS)))
-        upsert_partitions(out, self.features, ["day"])
+        upsert_partitions(out, self.features, ["day"], cluster_by=[E])
 
 
 def run_feature_stream(stream: DataFrame, state: FeatureStreamState, checkpoint: str) -> None:

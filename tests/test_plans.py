@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from fleetcast.plans.features import labeled_features_from
 from fleetcast.plans.explore import series_slice
@@ -23,9 +24,11 @@ def test_flagship_plan_stays_in_the_jvm(spark, sf001):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "Window" in plan
-    # Raw readings, error buckets and the per-machine timeline: three shuffles,
-    # plus at most one for the machine table when it is not broadcast.
-    assert plan.count("Exchange (") <= 4
+    # Raw readings by instant, bucket partials by (machine, bucket), error
+    # buckets, and the per-machine timeline: four shuffles, plus one for the
+    # machine table when it is too large to broadcast.
+    shuffles = re.findall(r"^\(\d+\) Exchange$", plan, flags=re.M)
+    assert len(shuffles) <= 5
 
 
 def test_flagship_windows_are_partitioned_by_machine(spark, sf001):
