@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) that state what jobs return.
+"""Shared fragments of the equivalent SQL (DuckDB dialect) that states what jobs return.
 
 Each job module keeps its full statement beside its code as a constant
 named for what it computes; the fragments here are the common steps:

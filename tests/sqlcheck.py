@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB over a source folder and compares results with Spark's."""
+"""Runs equivalent SQL in DuckDB over a source folder and compares results with Spark's."""
 
 from __future__ import annotations
 

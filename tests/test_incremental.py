@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sqlcheck import assert_same
 
 from fleetcast.plans.features import build_labeled_features
 from fleetcast.plans.incremental import FleetInputs, LabeledFeatureStore

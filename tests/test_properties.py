@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sqlcheck import assert_same
 
 from fleetcast.functions.literals import ntz
 from fleetcast.plans.features import FEATURE_COLUMNS, build_labeled_features

@@ -1,10 +1,10 @@
-"""Each job equals its reference SQL (DuckDB) on the test tables, as a multiset of rows."""
+"""Each job equals its equivalent SQL (DuckDB) on the test tables, as a multiset of rows."""
 
 from __future__ import annotations
 
 import pytest
 
-from oracle import assert_same, duck
+from sqlcheck import assert_same, duck
 
 from fleetcast.plans import events, explore, features, ingest, serving, series, splits
 

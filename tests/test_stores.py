@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sqlcheck import assert_same
 
 from fleetcast.operators import metrics as mx
 from fleetcast.plans import ingest, serving

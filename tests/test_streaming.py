@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from oracle import assert_same
+from sqlcheck import assert_same
 
 from fleetcast import schemas as S
 from fleetcast.operators import metrics as mx
