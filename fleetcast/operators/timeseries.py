@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetcast import schemas as S
 from fleetcast.functions.literals import hours as hours_interval
 from fleetcast.functions.literals import ntz
-from fleetcast.functions.timekeys import bucket_end, bucket_index
+from fleetcast.functions.timekeys import bucket_end, bucket_index, elapsed_days
 
 E, TS = S.ENTITY, S.TIME
 _END = "_bucket_end"
@@ -172,3 +172,25 @@ def rolling_custom(telemetry: DataFrame, name: str, agg: Callable[[Column], Colu
     """A caller-chosen trailing aggregate on the feature grid and completeness rule."""
     buckets = resample_first(telemetry, fields, bucket_hours)
     return rolling_stats(buckets, ((name, agg),), fields, bucket_hours, window)
+
+
+def sensor_outages(telemetry: DataFrame, min_gap_hours: float = 3.0,
+                   bucket_hours: int = S.BUCKET_HOURS) -> DataFrame:
+    """Every gap between consecutive readings of a machine longer than ``min_gap_hours``.
+
+    A gap inside one bucket is shorter than the bucket, so with buckets no
+    wider than the threshold every long gap lies between the last reading of
+    one non-empty bucket and the first reading of the next. Readings are
+    reduced to each bucket's first and last instant (combined map-side), and
+    a window over each machine's buckets finds the gaps; a machine with very
+    many readings never sorts them in one task.
+    """
+    if bucket_hours > min_gap_hours:
+        raise ValueError("buckets must not be wider than the smallest reported gap")
+    spans = (telemetry.groupBy(E, bucket_end(TS, bucket_hours).alias("_b"))
+             .agg(F.min(TS).alias("_first"), F.max(TS).alias("_last")))
+    w = Window.partitionBy(E).orderBy("_b")
+    gaps = spans.select(E, F.col("_last").alias("gap_start"), F.lead("_first").over(w).alias("gap_end"))
+    hours = elapsed_days("gap_end", "gap_start") * 24.0
+    return gaps.where(F.col("gap_end").isNotNull()).select(E, "gap_start", "gap_end", hours.alias("hours")).where(
+        F.col("hours") > min_gap_hours)

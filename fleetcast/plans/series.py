@@ -114,3 +114,16 @@ rolled AS (
                RANGE BETWEEN INTERVAL 69 HOUR PRECEDING AND CURRENT ROW))
 SELECT * EXCLUDE (n1, n2, n3, n4) FROM rolled
 WHERE n1 = 24 AND n2 = 24 AND n3 = 24 AND n4 = 24"""
+
+
+def sensor_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Telemetry gaps longer than 3 hours per machine, with their start, end and length in hours."""
+    return tsops.sensor_outages(FleetTables(spark, source_dir).raw("telemetry"))
+
+
+SENSOR_OUTAGES_SQL = """
+WITH i AS (SELECT DISTINCT machineID, datetime FROM telemetry),
+g AS (SELECT machineID, datetime AS gap_start,
+             lead(datetime) OVER (PARTITION BY machineID ORDER BY datetime) AS gap_end FROM i)
+SELECT machineID, gap_start, gap_end, date_diff('microsecond', gap_start, gap_end) / 3600000000.0 AS hours
+FROM g WHERE gap_end IS NOT NULL AND gap_end - gap_start > INTERVAL 3 HOUR"""

@@ -14,7 +14,7 @@ CASES = [
     (explore, "series_slice"), (explore, "profile_columns"),
     (series, "average_readings"), (series, "resample_first"), (series, "densify_grid"),
     (series, "forward_fill"), (series, "bounded_backfill"), (series, "telemetry_features"),
-    (series, "short_window_mean"), (series, "rolling_custom"),
+    (series, "short_window_mean"), (series, "rolling_custom"), (series, "sensor_outages"),
     (events, "event_indicators"), (events, "align_errors"), (events, "align_repairs"),
     (events, "rolling_error_count"), (events, "rolling_error_sampled"),
     (events, "days_since_replacement"), (events, "failure_labels"), (events, "failure_labels_snapped"),
@@ -34,7 +34,8 @@ CASES = [
 ODD = {"labeled_features", "telemetry_features", "days_since_replacement", "rolling_error_count",
        "rolling_error_sampled", "failure_labels", "align_repairs", "align_errors", "category_counts",
        "describe_numeric", "profile_columns", "telemetry_upsert", "parse_timestamps", "class_report",
-       "prediction_drift", "auc_gate", "evaluate_and_approve", "preview", "resample_first", "densify_grid"}
+       "prediction_drift", "auc_gate", "evaluate_and_approve", "preview", "resample_first", "densify_grid",
+       "sensor_outages"}
 
 
 def _check(spark, folder, module, name):
