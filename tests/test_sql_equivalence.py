@@ -25,7 +25,7 @@ CASES = [
     (serving, "accuracy"), (serving, "class_report"), (serving, "weighted_f1"), (serving, "macro_f1"),
     (serving, "metrics_log"), (serving, "cv_summary"), (serving, "auc_gate"),
     (serving, "evaluate_and_approve"), (serving, "model_publish"), (serving, "prediction_stats_daily"),
-    (serving, "prediction_drift"),
+    (serving, "prediction_drift"), (serving, "failure_lead_time"),
     (ingest, "csv_fleet_scan"), (ingest, "csv_infer_ingest"), (ingest, "versioned_dataset"),
     (ingest, "parse_timestamps"), (ingest, "telemetry_upsert"),
 ]
