@@ -181,3 +181,24 @@ def infer_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type, required-ness and text domain of each column of machines, errors, maint and failures."""
     t = FleetTables(spark, source_dir)
     return prof.infer_schema(spark, {n: t.raw(n) for n in ("machines", "errors", "maint", "failures")})
+
+
+def _infer_schema_sql() -> str:
+    from pyspark.sql import types as T
+
+    parts = []
+    for table in ("machines", "errors", "maint", "failures"):
+        for f in S.TABLES[table].fields:
+            c = f.name
+            if isinstance(f.dataType, T.StringType):
+                domain = (f"CASE WHEN count(DISTINCT {c}) <= 50 THEN list_sort(list(DISTINCT {c}) "
+                          f"FILTER (WHERE {c} IS NOT NULL)) END")
+            else:
+                domain = "NULL::VARCHAR[]"
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"'{S.sql_type_name(f.dataType)}' AS data_type, count(*) = count({c}) AS required, "
+                         f"{domain} AS domain FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+INFER_SCHEMA_SQL = _infer_schema_sql()

@@ -11,7 +11,7 @@ from fleetcast.plans import events, explore, features, ingest, serving, series,
 CASES = [
     (explore, "table_counts"), (explore, "describe_numeric"), (explore, "category_counts"),
     (explore, "age_histogram"), (explore, "failure_rate_by_model"), (explore, "preview"),
-    (explore, "series_slice"), (explore, "profile_columns"),
+    (explore, "series_slice"), (explore, "profile_columns"), (explore, "infer_schema"),
     (series, "average_readings"), (series, "resample_first"), (series, "densify_grid"),
     (series, "forward_fill"), (series, "bounded_backfill"), (series, "telemetry_features"),
     (series, "short_window_mean"), (series, "rolling_custom"), (series, "sensor_outages"),
