@@ -85,7 +85,7 @@ def parse_ntz(text) -> Column:
     other layouts, offsets and impossible dates. The value is built from
     its fields, so no session time zone can shift it.
     """
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     ok = t.rlike(_TIME_TEXT)
 
     def part(i: int) -> Column:

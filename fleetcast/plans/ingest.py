@@ -188,8 +188,9 @@ def parse_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     return parsed.select("datetime_text", E, TS, "parsed")
 
 
-_PARSE = ("CASE WHEN regexp_full_match(trim(datetime), '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
-          "THEN try_strptime(trim(datetime), '%Y-%m-%d %H:%M:%S') END")
+_STRIPPED = "regexp_replace(datetime, '^\\s+|\\s+$', '', 'g')"
+_PARSE = (f"CASE WHEN regexp_full_match({_STRIPPED}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+          f"THEN try_strptime({_STRIPPED}, '%Y-%m-%d %H:%M:%S') END")
 
 PARSE_TIMESTAMPS_SQL = f"""
 SELECT datetime AS datetime_text, machineID, {_PARSE} AS datetime, ({_PARSE}) IS NOT NULL AS parsed
