@@ -241,3 +241,34 @@ def label_ahead(rows: DataFrame, failures: DataFrame, classes: Sequence[str] = S
     nearest = F.min(F.when(F.col("_own").isNotNull(), F.struct("_key", "_own"))).over(ahead)
     label = code_to_name(nearest["_own"], classes, default)
     return rows_only.select(TS, E, label.alias("failure"))
+
+
+def maintenance_effect(maint: DataFrame, failures: DataFrame, days: int = 30,
+                       vocabulary: Sequence[str] = S.COMPONENTS) -> DataFrame:
+    """Failures of the replaced component within ``days`` after a replacement, by whether the
+    replacement was logged together with a failure of that component.
+
+    Replacements and failures are folded and deduplicated per (machine,
+    instant, component). A replacement counts as after a failure when a
+    failure of the same component is logged at the same instant. Its window
+    is (replaced at, replaced at + ``days``]; each replacement is expanded to
+    the calendar days of its window and joined with failures on
+    (machine, component, day), so no machine's events are paired wholesale.
+    """
+    rep = (maint.select(E, F.col(TS).alias("replaced_at"), fold_text("comp").alias("component"))
+           .where(F.col("component").isin(list(vocabulary))).distinct())
+    fl = (failures.select(E, TS, fold_text("failure").alias("component"))
+          .where(F.col("component").isin(list(vocabulary))).distinct())
+    logged = rep.join(fl.select(E, F.col(TS).alias("replaced_at"), "component", F.lit(True).alias("_f")),
+                      [E, "replaced_at", "component"], "left")
+    logged = logged.withColumn("after_failure", F.coalesce("_f", F.lit(False))).drop("_f")
+    end = F.timestamp_add("DAY", F.lit(days), F.col("replaced_at"))
+    spread = logged.withColumn("_day", F.explode(F.sequence(F.to_date("replaced_at"), F.to_date(end))))
+    hits = (spread.join(fl.withColumn("_day", F.to_date(TS)), [E, "component", "_day"])
+            .where((F.col(TS) > F.col("replaced_at")) & (F.col(TS) <= end))
+            .groupBy(E, "replaced_at", "component").agg(F.count(F.lit(1)).alias("_n")))
+    per = logged.join(hits, [E, "replaced_at", "component"], "left")
+    return (per.groupBy("component", "after_failure")
+            .agg(F.count(F.lit(1)).alias("replacements"),
+                 F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures_within"))
+            .withColumn("failures_per_replacement", F.col("failures_within") / F.col("replacements")))

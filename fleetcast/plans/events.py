@@ -142,3 +142,26 @@ GROUP BY a.machineID, a.datetime"""
 
 FAILURE_LABELS_SQL = _labels_sql("datetime")
 FAILURE_LABELS_SNAPPED_SQL = _labels_sql("time_bucket(INTERVAL 3 HOUR, datetime)")
+
+
+def maintenance_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures within 30 days after replacements logged with and without a failure, per component."""
+    t = FleetTables(spark, source_dir)
+    return evops.maintenance_effect(t.maint, t.failures)
+
+
+MAINTENANCE_EFFECT_SQL = f"""
+WITH r AS (SELECT DISTINCT machineID, datetime AS replaced_at, {fold('comp')} AS component FROM maint
+           WHERE {fold('comp')} IN ('comp1', 'comp2', 'comp3', 'comp4')),
+f AS (SELECT DISTINCT machineID, datetime, {fold('failure')} AS component FROM failures
+      WHERE {fold('failure')} IN ('comp1', 'comp2', 'comp3', 'comp4')),
+per AS (
+  SELECT r.machineID, r.replaced_at, r.component,
+         EXISTS (SELECT 1 FROM f WHERE f.machineID = r.machineID AND f.datetime = r.replaced_at
+                 AND f.component = r.component) AS after_failure,
+         (SELECT count(*) FROM f WHERE f.machineID = r.machineID AND f.component = r.component
+            AND f.datetime > r.replaced_at AND f.datetime <= r.replaced_at + INTERVAL 30 DAY) AS n
+  FROM r)
+SELECT component, after_failure, count(*) AS replacements, CAST(sum(n) AS BIGINT) AS failures_within,
+       sum(n) / count(*) AS failures_per_replacement
+FROM per GROUP BY 1, 2"""

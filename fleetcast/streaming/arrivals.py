@@ -11,7 +11,6 @@ arrivals, so a restart never reprocesses one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast import schemas as S

@@ -18,6 +18,7 @@ CASES = [
     (events, "event_indicators"), (events, "align_errors"), (events, "align_repairs"),
     (events, "rolling_error_count"), (events, "rolling_error_sampled"),
     (events, "days_since_replacement"), (events, "failure_labels"), (events, "failure_labels_snapped"),
+    (events, "maintenance_effect"),
     (features, "labeled_features"),
     (splits, "encode_labels"), (splits, "design_matrix"), (splits, "time_split"),
     (splits, "calendar_split"), (splits, "expanding_folds"), (splits, "fold_class_counts"),

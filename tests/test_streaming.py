@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same
 
-from fleetcast import schemas as S
 from fleetcast.operators import metrics as mx
 from fleetcast.operators import timeseries as ts
 from fleetcast.sources.tables import FleetTables, read_table
