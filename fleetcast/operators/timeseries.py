@@ -194,3 +194,32 @@ def sensor_outages(telemetry: DataFrame, min_gap_hours: float = 3.0,
     hours = elapsed_days("gap_end", "gap_start") * 24.0
     return gaps.where(F.col("gap_end").isNotNull()).select(E, "gap_start", "gap_end", hours.alias("hours")).where(
         F.col("hours") > min_gap_hours)
+
+
+MAX_PIVOT_MACHINES = 1000
+
+
+def pivot_readings(telemetry: DataFrame, machines: Sequence[int], field: str) -> DataFrame:
+    """Time x machine matrix of one field for a chosen set of machines; repeats averaged.
+
+    The machines are listed explicitly (at most ``MAX_PIVOT_MACHINES``), so the
+    pivot never discovers one column per machine of the whole fleet; jobs
+    stay in the long layout and use this only for inspection.
+    """
+    chosen = list(machines)
+    if len(chosen) > MAX_PIVOT_MACHINES:
+        raise ValueError(f"pivot at most {MAX_PIVOT_MACHINES} machines; keep larger sets long")
+    rows = telemetry.where(F.col(E).isin(chosen))
+    return rows.groupBy(TS).pivot(E, chosen).agg(F.avg(field))
+
+
+def unpivot_readings(wide: DataFrame, field: str) -> DataFrame:
+    """A time x machine matrix back to long (datetime, machineID, field) rows, by machine then time."""
+    machine_cols = [c for c in wide.columns if c != TS]
+    long = wide.unpivot(TS, machine_cols, "_machine", field)
+    return sort_timeline(long.select(TS, F.col("_machine").cast("long").alias(E), field))
+
+
+def sort_timeline(df: DataFrame) -> DataFrame:
+    """Rows ascending by machine, then time: for output only, windows sort for themselves."""
+    return df.orderBy(E, TS)

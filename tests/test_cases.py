@@ -231,3 +231,15 @@ def test_random_holdout_share(spark):
     assert abs(share - 0.2) < 0.005
     again = sp.random_holdout(rows.repartition(7)).where("split = 'test'").count()
     assert again == sp.random_holdout(rows).where("split = 'test'").count()
+
+
+def test_pivot_and_unpivot_round_trip(spark):
+    tel = ramp(spark, machine=1, hours=6).unionByName(ramp(spark, machine=2, hours=6, extra=[(0, 2, 10.0)]))
+    wide = ts.pivot_readings(tel, [1, 2], "volt")
+    assert sorted(wide.columns) == ["1", "2", "datetime"]
+    first = wide.where(F.col("datetime") == ntz(T0)).first()
+    assert first["1"] == 0.0 and first["2"] == 5.0
+    back = ts.unpivot_readings(wide, "volt").collect()
+    assert [(r["machineID"], r["datetime"]) for r in back] == sorted((m, at(h)) for m in (1, 2) for h in range(6))
+    with pytest.raises(ValueError):
+        ts.pivot_readings(tel, list(range(2000)), "volt")
