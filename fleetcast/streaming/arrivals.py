@@ -1,11 +1,13 @@
 """Retraining on arrival: each arriving telemetry file is validated before anything else.
 
-For every arrival (one micro-batch) the job counts its rows and its schema
-anomalies against the telemetry baseline. Only a clean arrival is merged
-into the telemetry store, followed by a refit of the exported model on the
-rebuilt labelled table and its publication. One record per arrival is
-written keyed by batch id, and the stream's checkpoint records finished
-arrivals, so a restart never reprocesses one.
+The stream watches a folder for new files and carries only their paths (one
+file per micro-batch). Each arrival is then read with its own schema, so a
+file whose columns or types drifted is seen as it is. The job counts its
+rows and its schema anomalies against the telemetry baseline; only a clean
+arrival is merged into the telemetry store, followed by a refit of the
+exported model on the rebuilt labelled table and its publication. One
+record per arrival is written keyed by batch id, and the stream's
+checkpoint records finished arrivals, so a restart never reprocesses one.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from fleetcast.session import run_folder
 from fleetcast.sources.stores import read_store, store_exists, upsert_partitions
 from fleetcast.sources.tables import FleetTables, clean_readings
 from fleetcast.sources.telemetry_store import TelemetryStore
-from fleetcast.streaming.sources import run_available, table_stream
+from fleetcast.streaming.sources import run_available
 
 E, TS = S.ENTITY, S.TIME
 ARRIVALS_SCHEMA = T.StructType([
@@ -44,17 +46,23 @@ class ArrivalHandler:
         if not store_exists(self.spark, f"{self.store.path}/data"):
             self.store.create(self.tables.telemetry)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        from fleetcast.plans.ingest import parse_batch_times
+    def handle(self, files: DataFrame, batch_id: int) -> None:
+        """Processes the files of one micro-batch (a bounded list of paths) as one arrival."""
+        paths = [r["path"] for r in files.select("path").collect()]
+        if not paths:
+            return
+        self.handle_arrival(self.spark.read.parquet(*paths), batch_id)
 
+    def handle_arrival(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.count()
         anomalies = va.detect_anomalies(self.tables.raw("telemetry"), batch).count()
         model_path = None
         if anomalies == 0:
+            # Clean means the baseline's columns and types: times are already zone-less.
             self._ensure_store()
-            parsed = parse_batch_times(clean_readings(batch, ("volt", "rotate", "pressure", "vibration", "humidity")))
-            keep = [c for c in batch.columns if c not in (TS, E)]
-            self.store.upsert(parsed.where("parsed").select(TS, E, *keep))
+            readings = [c for c in batch.columns if c not in (TS, E)]
+            clean = clean_readings(batch, readings).select(TS, E, *readings)
+            self.store.upsert(clean.where(clean[TS].isNotNull()))
             telemetry = self.store.read().select(TS, E, *S.SENSOR_FIELDS)
             t = self.tables
             labeled = build_labeled_features(telemetry, t.errors, t.maint, t.failures, t.machines)
@@ -69,8 +77,19 @@ class ArrivalHandler:
         return read_store(self.spark, self.log, ARRIVALS_SCHEMA)
 
 
-def run_arrivals(stream: DataFrame, handler: ArrivalHandler, checkpoint: str) -> None:
-    writer = stream.writeStream.foreachBatch(handler.handle).option("checkpointLocation", checkpoint)
+def arrival_paths(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Paths of ``<name>.parquet`` / ``<name>-<part>.parquet`` files arriving in ``folder``, one per batch.
+
+    Only the path column is used, so file contents are not read by the stream.
+    """
+    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return (spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", pattern)
+            .option("maxFilesPerTrigger", 1).load(folder).select("path"))
+
+
+def run_arrivals(paths: DataFrame, handler: ArrivalHandler, checkpoint: str) -> None:
+    writer = paths.writeStream.foreachBatch(handler.handle).option("checkpointLocation", checkpoint)
     run_available(writer)
 
 
@@ -79,6 +98,5 @@ def retrain_on_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = FleetTables(spark, source_dir)
     root = run_folder(spark, "arrivals")
     handler = ArrivalHandler(tables, root)
-    stream = table_stream(spark, source_dir, "telemetry_batch", files_per_batch=1)
-    run_arrivals(stream, handler, f"{root}/checkpoint")
+    run_arrivals(arrival_paths(spark, source_dir, "telemetry_batch"), handler, f"{root}/checkpoint")
     return handler.read_log().orderBy("batch_id").select("rows", "anomalies", "retrained")

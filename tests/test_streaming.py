@@ -59,3 +59,27 @@ def test_monitor_stream_matches_batch(spark, sf001, tmp_folder):
     run()
     run()
     assert_same(monitor.read_monitor(spark, f"{tmp_folder}/stats"), mx.daily_stats(log).toPandas())
+
+
+def test_arrivals_retrain_only_when_clean(spark, sf0001, tmp_folder):
+    from fleetcast.operators import models as md
+    from fleetcast.sources.stores import store_exists
+    from fleetcast.streaming import arrivals
+
+    tables = FleetTables(spark, sf0001)
+    landing = f"{tmp_folder}/landing"
+    # A clean arrival shaped like the baseline: the last week of telemetry again.
+    clean = read_table(spark, sf0001, "telemetry").where(F.col("datetime") >= F.lit("2015-12-24").cast("timestamp_ntz"))
+    _drop(clean, landing, "telemetry_batch", 1)
+    handler = arrivals.ArrivalHandler(tables, f"{tmp_folder}/run", md.BoostingParams(rounds=2, depth=2))
+    def run():
+        arrivals.run_arrivals(arrivals.arrival_paths(spark, landing, "telemetry_batch"), handler, f"{tmp_folder}/cp")
+
+    run()
+    _drop(read_table(spark, sf0001, "telemetry_batch"), landing, "telemetry_batch", 2)
+    run()
+    run()
+    log = {r["batch_id"]: r for r in handler.read_log().collect()}
+    assert sorted(log) == [0, 1]
+    assert log[0]["anomalies"] == 0 and log[0]["retrained"] and store_exists(spark, log[0]["model_path"])
+    assert log[1]["anomalies"] > 0 and not log[1]["retrained"] and log[1]["model_path"] is None
