@@ -72,8 +72,7 @@ class LabeledFeatureStore:
             changes.telemetry.select(E, end.alias("lo"), (end + span).alias("hi")),
             changes.errors.select(E, end.alias("lo"), (end + span).alias("hi")),
             changes.maint.select(E, F.col(TS).alias("lo"), ntz(_FAR_FUTURE).alias("hi")),
-            changes.failures.select(E, ntz(_FAR_PAST).alias("lo"), F.col(TS).alias("hi"))
-                .withColumn("lo", F.col("hi")),
+            changes.failures.select(E, F.col(TS).alias("lo"), F.col(TS).alias("hi")),
             changes.machines.select(E, ntz(_FAR_PAST).alias("lo"), ntz(_FAR_FUTURE).alias("hi")),
         ]
         spans = parts[0]
