@@ -31,7 +31,7 @@ from fleetcast.sources.stores import upsert_partitions
 E, TS = S.ENTITY, S.TIME
 SPAN = (S.WINDOW_BUCKETS - 1) * S.BUCKET_HOURS
 LOOKBACK = S.WINDOW_BUCKETS * S.BUCKET_HOURS
-_FAR_PAST, _FAR_FUTURE = "1900-01-01 00:00:00", "9999-12-31 00:00:00"
+_FAR_PAST, _FAR_FUTURE = "1900-01-01 00:00:00", "9000-01-01 00:00:00"
 
 
 @dataclass
@@ -80,17 +80,42 @@ class LabeledFeatureStore:
             spans = spans.unionByName(p)
         return spans.groupBy(E).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
+    def _neighbours(self, ranges: DataFrame, reach: int, ahead: bool, near_days: int = 14) -> DataFrame:
+        """Per machine, the time of the ``reach``-th stored row before ``lo`` (or after ``hi``).
+
+        Stored rows are looked up first in the day partitions within
+        ``near_days`` of the ranges (pruned by literal day bounds); only
+        machines with fewer than ``reach`` rows there are looked up in the
+        whole table.
+        """
+        edge, out = ("hi", "hi_ext") if ahead else ("lo", "lo_ext")
+        beyond = (F.col(TS) > F.col(edge)) if ahead else (F.col(TS) < F.col(edge))
+        order = F.col(TS) if ahead else F.col(TS).desc()
+        pick = F.max(TS) if ahead else F.min(TS)
+
+        def nearest(stored: DataFrame, rng: DataFrame) -> DataFrame:
+            rows = stored.join(rng.select(E, edge), E).where(beyond)
+            ranked = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(E).orderBy(order)))
+            return ranked.where(F.col("_rn") <= reach).groupBy(E).agg(pick.alias(out), F.count(F.lit(1)).alias("_n"))
+
+        bound = ranges.agg(F.min(edge), F.max(edge)).first()
+        stored = self.read().select(E, TS)
+        if bound[0] is None:
+            return ranges.select(E, F.lit(None).cast("timestamp_ntz").alias(out)).where(F.lit(False))
+        day = F.to_date(TS)
+        near = stored.where((day >= F.date_sub(F.to_date(ntz(bound[0])), near_days))
+                            & (day <= F.date_add(F.to_date(ntz(bound[1])), near_days)))
+        found = cut_lineage(nearest(near, ranges))
+        short = ranges.join(found.where(F.col("_n") >= reach).select(E), E, "left_anti")
+        rest = nearest(stored, short)
+        complete = found.join(short.select(E), E, "left_anti").select(E, out)
+        return complete.unionByName(rest.select(E, out))
+
     def refresh(self, full: FleetInputs, changes: FleetInputs, reach: int = S.LABEL_REACH_ROWS) -> None:
         """Recomputes the rows the changes affect and upserts them by machine and time."""
-        ranges = self.affected_ranges(changes)
-        stored = self.read().select(E, TS)
-        # Extend each range back and forward by ``reach`` stored rows (label reach in rows).
-        before = (stored.join(ranges, E).where(F.col(TS) < F.col("lo"))
-                  .withColumn("_rn", F.row_number().over(Window.partitionBy(E).orderBy(F.col(TS).desc())))
-                  .where(F.col("_rn") <= reach).groupBy(E).agg(F.min(TS).alias("lo_ext")))
-        after = (stored.join(ranges, E).where(F.col(TS) > F.col("hi"))
-                 .withColumn("_rn", F.row_number().over(Window.partitionBy(E).orderBy(TS)))
-                 .where(F.col("_rn") <= reach).groupBy(E).agg(F.max(TS).alias("hi_ext")))
+        ranges = cut_lineage(self.affected_ranges(changes))
+        before = self._neighbours(ranges, reach, ahead=False)
+        after = self._neighbours(ranges, reach, ahead=True)
         ranges = cut_lineage(ranges.join(before, E, "left").join(after, E, "left")
                              .withColumn("lo_ext", F.coalesce("lo_ext", "lo"))
                              .withColumn("hi_ext", F.coalesce("hi_ext", "hi")))
