@@ -123,7 +123,7 @@ def random_holdout(labeled: DataFrame, seed: int = 42, test_share: float = 0.2)
 
 def hash_bucket(buckets: int = 3) -> Column:
     """MD5 of 'machineID|yyyy-MM-dd HH:mm:ss', first 8 hex digits as unsigned int, modulo ``buckets``."""
-    key = F.concat(F.col(E).cast("string"), F.lit("|"), F.date_format(TS, "yyyy-MM-dd HH:mm:ss"))
+    key = F.concat(F.col(E).cast("string"), F.lit("|"), F.substring(F.col(TS).cast("string"), 1, 19))
     h = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
     return F.pmod(h, F.lit(buckets)).cast("int")
 

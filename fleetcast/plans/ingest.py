@@ -13,7 +13,7 @@ from fleetcast.operators import splits as sp
 from fleetcast.operators import validate as va
 from fleetcast.plans.features import LABELED_COLUMNS, LABELED_FEATURES_SQL, labeled_features_from
 from fleetcast.plans.sqltext import CLEAN_CTE
-from fleetcast.session import run_folder
+from fleetcast.session import job_folder, run_folder
 from fleetcast.sources import csvio
 from fleetcast.sources.stores import read_store, upsert_partitions
 from fleetcast.sources.tables import FleetTables
@@ -151,14 +151,16 @@ for _f in _DATASET_SCHEMA.fields:
 def store_dataset(labeled: DataFrame, path: str, version: str) -> DataFrame:
     """Stores labelled rows under ``version`` split by key hash; rewriting a version replaces only it."""
     rows = sp.hash_split(labeled).drop("bucket").withColumn("version", F.lit(version))
-    upsert_partitions(rows.select(*LABELED_COLUMNS, "version", "split"), path, ["version", "split"])
+    # A static overwrite of the version's folder also clears splits that the new rows lack.
+    (rows.select(*LABELED_COLUMNS, "split").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("split").parquet(f"{path}/version={version}"))
     return read_store(labeled.sparkSession, path, _DATASET_SCHEMA).where(F.col("version") == version)
 
 
 def versioned_dataset(spark: SparkSession, source_dir: str, version: str = DATASET_VERSION) -> DataFrame:
     """Stores the labelled feature rows under a dataset version and reads that version back."""
     lab = labeled_features_from(FleetTables(spark, source_dir))
-    stored = store_dataset(lab, run_folder(spark, "datasets"), version)
+    stored = store_dataset(lab, job_folder(spark, "datasets", source_dir), version)
     return stored.select("version", "split", *LABELED_COLUMNS)
 
 

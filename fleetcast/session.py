@@ -9,6 +9,7 @@ fresh private folder, so tests and notebooks work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/fleetcast-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder in which a job keeps its state for one source between runs, below the storage root.
+
+    A stream knows files by path: a source whose files are replaced under
+    their old names needs another storage root.
+    """
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{storage_root(spark)}/fleetcast-jobs/{name}-{source}"
+
+
 def cut_lineage(df):
     """Materialise a frame reused by several jobs into reliable storage.
 

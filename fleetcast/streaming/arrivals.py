@@ -1,35 +1,36 @@
 """Retraining on arrival: each arriving telemetry file is validated before anything else.
 
-The stream watches a folder for new files and carries only their paths (one
-file per micro-batch). Each arrival is then read with its own schema, so a
+The stream watches a folder for new files and carries only their paths. The
+files of one folder are one arrival. Each arrival is then read with its own schema, so a
 file whose columns or types drifted is seen as it is. The job counts its
 rows and its schema anomalies against the telemetry baseline; only a clean
 arrival is merged into the telemetry store, followed by a refit of the
 exported model on the rebuilt labelled table and its publication. One
-record per arrival is written keyed by batch id, and the stream's
+record per arrival is written keyed by batch id and name, and the stream's
 checkpoint records finished arrivals, so a restart never reprocesses one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast import schemas as S
 from fleetcast.operators import models as md
 from fleetcast.operators import validate as va
 from fleetcast.plans.features import build_labeled_features
-from fleetcast.session import run_folder
+from fleetcast.session import job_folder
 from fleetcast.sources.stores import read_store, store_exists, upsert_partitions
 from fleetcast.sources.tables import FleetTables, clean_readings
 from fleetcast.sources.telemetry_store import TelemetryStore
-from fleetcast.streaming.sources import run_available
+from fleetcast.streaming.sources import arriving, run_available
 
 E, TS = S.ENTITY, S.TIME
 ARRIVALS_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()), T.StructField("anomalies", T.LongType()),
     T.StructField("retrained", T.BooleanType()), T.StructField("model_path", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("arrival", T.StringType()),
 ])
 
 
@@ -47,13 +48,13 @@ class ArrivalHandler:
             self.store.create(self.tables.telemetry)
 
     def handle(self, files: DataFrame, batch_id: int) -> None:
-        """Processes the files of one micro-batch (a bounded list of paths) as one arrival."""
-        paths = [r["path"] for r in files.select("path").collect()]
-        if not paths:
-            return
-        self.handle_arrival(self.spark.read.parquet(*paths), batch_id)
+        """Processes each arrival of one micro-batch: a single file, or all files of a folder."""
+        name = F.regexp_extract("path", r"([^/]+\.parquet)(?:/.*)?$", 1)
+        folder = F.regexp_extract("path", r"^(.*?[^/]+\.parquet)(?:/.*)?$", 1)
+        for row in files.select(name.alias("name"), folder.alias("folder")).distinct().orderBy("name").collect():
+            self.handle_arrival(self.spark.read.parquet(row["folder"]), batch_id, row["name"])
 
-    def handle_arrival(self, batch: DataFrame, batch_id: int) -> None:
+    def handle_arrival(self, batch: DataFrame, batch_id: int, name: str) -> None:
         rows = batch.count()
         anomalies = va.detect_anomalies(self.tables.raw("telemetry"), batch).count()
         model_path = None
@@ -67,9 +68,9 @@ class ArrivalHandler:
             t = self.tables
             labeled = build_labeled_features(telemetry, t.errors, t.maint, t.failures, t.machines)
             model = md.fit_multiclass(labeled, self.params)
-            model_path = md.save_model(model, f"{self.root}/serving/arrival-{batch_id:06d}")
-        record = self.spark.createDataFrame([(rows, anomalies, anomalies == 0, model_path, batch_id)], ARRIVALS_SCHEMA)
-        upsert_partitions(record, self.log, ["batch_id"])
+            model_path = md.save_model(model, f"{self.root}/serving/arrival-{batch_id:06d}-{name}")
+        record = self.spark.createDataFrame([(rows, anomalies, anomalies == 0, model_path, batch_id, name)], ARRIVALS_SCHEMA)
+        upsert_partitions(record, self.log, ["batch_id", "arrival"])
 
     def read_log(self) -> DataFrame:
         if not store_exists(self.spark, self.log):
@@ -78,14 +79,13 @@ class ArrivalHandler:
 
 
 def arrival_paths(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Paths of ``<name>.parquet`` / ``<name>-<part>.parquet`` files arriving in ``folder``, one per batch.
+    """Paths of ``<name>.parquet`` / ``<name>-<part>.parquet`` files arriving in ``folder``, each a file or a folder.
 
     Only the path column is used, so file contents are not read by the stream.
     """
-    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
     listing = "path string, modificationTime timestamp, length bigint, content binary"
-    return (spark.readStream.format("binaryFile").schema(listing).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", 1).load(folder).select("path"))
+    return (spark.readStream.format("binaryFile").schema(listing)
+            .load(arriving(folder, name)).select("path"))
 
 
 def run_arrivals(paths: DataFrame, handler: ArrivalHandler, checkpoint: str) -> None:
@@ -96,7 +96,7 @@ def run_arrivals(paths: DataFrame, handler: ArrivalHandler, checkpoint: str) ->
 def retrain_on_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     """Watches for arriving telemetry files; validates each and retrains only on clean ones."""
     tables = FleetTables(spark, source_dir)
-    root = run_folder(spark, "arrivals")
+    root = job_folder(spark, "arrivals", source_dir)
     handler = ArrivalHandler(tables, root)
     run_arrivals(arrival_paths(spark, source_dir, "telemetry_batch"), handler, f"{root}/checkpoint")
-    return handler.read_log().orderBy("batch_id").select("rows", "anomalies", "retrained")
+    return handler.read_log().orderBy("batch_id", "arrival").select("rows", "anomalies", "retrained")

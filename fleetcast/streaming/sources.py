@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetcast import schemas as S
 
 
+def arriving(folder: str, name: str) -> str:
+    """Path pattern of a table's files and folders, now and later."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Files named ``<name>.parquet`` or ``<name>-<part>.parquet`` arriving in ``folder``, as a stream."""
-    pattern = "{" + f"{name}.parquet,{name}-*.parquet" + "}"
-    reader = spark.readStream.schema(S.TABLES[name]).option("pathGlobFilter", pattern)
+    """Rows of ``<name>.parquet`` or ``<name>-<part>.parquet`` arriving in ``folder``, each a file or a folder of files."""
+    reader = spark.readStream.schema(S.TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(arriving(folder, name))
 
 
 def run_available(writer) -> None:
