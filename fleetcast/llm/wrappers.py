@@ -181,8 +181,8 @@ def slots_in(wrapper: str) -> list[str]:
 
 def main_slots(slots: pd.DataFrame) -> list[str]:
     """The slots of the main text: those in an article, or else in the smallest element with most of the unlinked text."""
-    own = slots[~slots["value"].str.startswith("!")]
-    inside = own[own["value"].map(lambda s: bool(MAIN.search(s)))]
+    own = slots[~slots["value"].str.startswith("!").astype(bool)]
+    inside = own[own["value"].str.contains(MAIN).astype(bool)]
     if inside["chars"].sum():
         return inside["value"].tolist()
     own = own[own["link_chars"] * 2 <= own["chars"]]
