@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import table
+from fleetcast.llm.common import stored, table
 from fleetcast.llm.ngrams import balanced_sample, crc_part, hashed, letters
 
 #: Names that may stand for one another. The first of each line is the neutral one.
@@ -58,41 +58,50 @@ def swapped(text: str, step: int) -> str:
     return _TERMS.sub(other, text)
 
 
-def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """N-grams of each text, and of its counterparts where it names a group."""
+def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many texts of each label an n-gram comes up, summed within a task."""
+    seen = np.zeros((2, 1 << BITS), np.int32)
     for batch in batches:
-        out = []
-        for doc, text, label in zip(batch["doc_id"], batch["text"], batch["label"]):
-            text = letters(text)
-            out.append((doc, label, 0, present(text).tobytes()))
-            if _TERMS.search(text):
-                out += [(doc, label, k + 1, present(swapped(text, k)).tobytes()) for k in range(3)]
-        yield pd.DataFrame(out, columns=["doc_id", "label", "version", "grams"])
+        for text, label in zip(batch["text"], batch["label"]):
+            seen[label, present(letters(text))] += 1
+    gram = np.flatnonzero(seen.any(axis=0))
+    yield pd.DataFrame({"gram": gram, "clean": seen[0, gram], "toxic": seen[1, gram]})
+
 
+def choose(sample: DataFrame) -> np.ndarray:
+    """The n-grams whose presence says most about the label, by likelihood ratio."""
+    size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    total = sum(size.values())
+    if not total:
+        return np.empty(0, np.int64)
+    counts = sample.mapInPandas(count_grams, "gram long, clean long, toxic long").groupBy("gram").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
-def choose(grams: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """The n-grams whose presence says most about the label."""
-    n = np.array([[max(1, (labels == k).sum())] for k in (0, 1)], float)
-    seen = np.array([np.bincount(np.concatenate([np.empty(0, np.uint32), *[g for g, y in zip(grams, labels) if y == k]]).astype(np.int64),
-                                 minlength=1 << BITS) for k in (0, 1)], float)
-    in_all = seen.sum(axis=0) / n.sum()
+    def surprise(count: Column, of: int, share: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / (of * share))).otherwise(0.0)
 
-    def surprise(count, expected):
-        return count * np.log(np.maximum(count, 1e-9) / np.maximum(expected, 1e-9))
+    share = (F.col("clean") + F.col("toxic")) / total
+    sign = 2 * sum(surprise(F.col(c), size.get(k, 0), share) + surprise(size.get(k, 0) - F.col(c), size.get(k, 0), 1 - share)
+                   for k, c in enumerate(("clean", "toxic")))
+    best = counts.select("gram", sign.alias("sign")).where("sign > 0").orderBy(F.desc("sign"), "gram").limit(FEATURES).collect()
+    clear = [r["gram"] for r in best if r["sign"] > CLEAR]
+    return np.sort(np.array(clear or [r["gram"] for r in best], np.int64))
 
-    sign = 2 * (surprise(seen, n * in_all) + surprise(n - seen, n * (1 - in_all))).sum(axis=0)
-    best = np.argsort(-sign, kind="stable")[:FEATURES]
-    clear = best[sign[best] > CLEAR]
-    return np.sort(clear if len(clear) else best[sign[best] > 0])
 
+def examples(batches: Iterator[pd.DataFrame], features: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Which features each text has, and how they change in its counterparts where it names a group."""
+    def row(text: str) -> np.ndarray:
+        return np.isin(features, present(text)).astype(np.int8)
 
-def rows_of(grams: list[np.ndarray], features: np.ndarray) -> np.ndarray:
-    x = np.zeros((len(grams), len(features)), np.float32)
-    if len(features):
-        for row, g in zip(x, grams):
-            at = np.minimum(np.searchsorted(features, g), len(features) - 1)
-            row[at[features[at] == g]] = 1
-    return x
+    for batch in batches:
+        out = []
+        for text, label in zip(batch["text"], batch["label"]):
+            text = letters(text)
+            own = row(text)
+            out.append((label, False, own.tobytes()))
+            if _TERMS.search(text):
+                out += [(label, True, (row(swapped(text, k)) - own).tobytes()) for k in range(3)]
+        yield pd.DataFrame(out, columns=["label", "change", "x"])
 
 
 def train(x: np.ndarray, y: np.ndarray, changes: np.ndarray, fairness: float, steps: int = 400) -> tuple[np.ndarray, float]:
@@ -129,19 +138,13 @@ class ToxicityModel:
 def fit(labelled: DataFrame, fairness: float = FAIRNESS) -> ToxicityModel:
     """Learns from a bounded, balanced sample of ``labelled`` (doc_id, text, label 0 or 1); other labels are left out."""
     known = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
-    rows = (balanced_sample(known, "label", PER_LABEL, 2 * PER_LABEL)
-            .mapInPandas(examples, "doc_id long, label int, version int, grams binary").toPandas()
-            .sort_values(["doc_id", "version"], kind="stable"))
     # Copies would make every word of theirs look telling.
-    rows = rows[(rows["version"] > 0) | ~rows.duplicated(["version", "grams"])]
-    rows = rows[rows["doc_id"].isin(rows.loc[rows["version"] == 0, "doc_id"])]
-    grams = [np.frombuffer(g, np.uint32) for g in rows["grams"]]
-    version, labels = rows["version"].to_numpy(), rows["label"].to_numpy()
-    own = np.flatnonzero(version == 0)
-    features = choose([grams[i] for i in own], labels[own])
-    x = rows_of(grams, features)
-    origin = own[np.searchsorted(own, np.arange(len(rows)), side="right") - 1] if len(own) else own
-    weights, offset = train(x[own], labels[own], (x - x[origin])[version > 0], fairness)
+    sample = stored(balanced_sample(known, "label", PER_LABEL, 2 * PER_LABEL).dropDuplicates(["label", "text"]), "toxicity-sample")
+    features = choose(sample)
+    rows = sample.mapInPandas(lambda it: examples(it, features), "label int, change boolean, x binary").toPandas()
+    x = np.frombuffer(b"".join(rows["x"]), np.int8).reshape(len(rows), len(features)).astype(np.float32)
+    change = rows["change"].to_numpy(bool)
+    weights, offset = train(x[~change], rows["label"].to_numpy()[~change], x[change], fairness)
     return ToxicityModel(features, weights, offset)
 
 
