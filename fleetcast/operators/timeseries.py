@@ -66,22 +66,25 @@ def short_window_mean(telemetry: DataFrame, fields: Sequence[str] = S.SENSOR_FIE
             .select(F.col(_END).alias(TS), E, *[f"{f}_{suffix}" for f in fields]))
 
 
-def grid_bounds(buckets: DataFrame):
-    """First and last bucket end over all machines (one small aggregate)."""
-    row = buckets.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi")).first()
+def grid_bounds(telemetry: DataFrame, bucket_hours: int = S.BUCKET_HOURS):
+    """First and last bucket end over all machines, from the raw times alone (no shuffle of readings)."""
+    ends = telemetry.agg(F.min(TS).alias("lo"), F.max(TS).alias("hi")).select(
+        bucket_end("lo", bucket_hours).alias("lo"), bucket_end("hi", bucket_hours).alias("hi"))
+    row = ends.first()
     return row["lo"], row["hi"]
 
 
-def densify_grid(buckets: DataFrame, fields: Sequence[str] = S.SENSOR_FIELDS,
+def densify_grid(telemetry: DataFrame, fields: Sequence[str] = S.SENSOR_FIELDS,
                  bucket_hours: int = S.BUCKET_HOURS) -> DataFrame:
-    """Every machine gets every bucket end between the fleet's first and last.
+    """Every machine gets every bucket end between the fleet's first and last, with its resampled readings.
 
     Each existing bucket row emits itself and the empty grid points up to the
     machine's next row (the first row also those back to the fleet's first
     bucket, the last one those up to the fleet's last), so the grid is
     generated per machine without a join; empty points carry nulls.
     """
-    lo, hi = grid_bounds(buckets)
+    buckets = resample_first(telemetry, fields, bucket_hours)
+    lo, hi = grid_bounds(telemetry, bucket_hours)
     if lo is None:
         return buckets.select(TS, E, *fields)
     w = Window.partitionBy(E).orderBy(TS)
@@ -220,6 +223,28 @@ def unpivot_readings(wide: DataFrame, field: str) -> DataFrame:
     return sort_timeline(long.select(TS, F.col("_machine").cast("long").alias(E), field))
 
 
+def numbered_cells(telemetry: DataFrame, machines: DataFrame, fields: Sequence[str] = S.SENSOR_FIELDS,
+                   bucket_hours: int = S.BUCKET_HOURS) -> DataFrame:
+    """Every cell of each field's time x machine matrix as one long series, numbered from 1.
+
+    ``machines`` numbers the machines of ``telemetry`` from 0 in ascending
+    order (machineID, place). The grid is complete, so a cell's position in
+    the order field, machine, time follows from its coordinates and no sort
+    of the cells is needed.
+    """
+    dense = densify_grid(telemetry, fields, bucket_hours)
+    lo, hi = grid_bounds(telemetry, bucket_hours)
+    if lo is None:
+        lo = hi = S.RECENCY_START
+    first = bucket_index(ntz(lo), bucket_hours)
+    lines = bucket_index(ntz(hi), bucket_hours) - first + 1
+    cells = F.explode(F.array(*[F.struct(F.lit(i).cast("long").alias("i"), F.lit(f).alias("field"), F.col(f).alias("value"))
+                                for i, f in enumerate(sorted(fields))]))
+    at = (F.col("_c.i") * machines.count() + F.col("place")) * lines + bucket_index(TS, bucket_hours) - first + 1
+    return (dense.join(machines, E).select(E, TS, "place", cells.alias("_c"))
+            .select(at.alias("position"), "_c.field", E, TS, "_c.value"))
+
+
 def sort_timeline(df: DataFrame) -> DataFrame:
     """Rows ascending by machine, then time: for output only, windows sort for themselves."""
     return df.orderBy(E, TS)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.operators import timeseries as tsops
+from fleetcast.operators.ranks import numbered_keys
 from fleetcast.plans.sqltext import BUCKETS_CTE, CLEAN_CTE, FEATURES_CTE, INSTANT_CTE
+from fleetcast.session import run_folder
 from fleetcast.sources.tables import FleetTables
 
 
@@ -32,7 +34,7 @@ SELECT bend AS datetime, machineID, volt, rotate, pressure, vibration FROM bucke
 
 def densify_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every machine at every bucket end between the fleet's first and last."""
-    return tsops.densify_grid(tsops.resample_first(FleetTables(spark, source_dir).telemetry))
+    return tsops.densify_grid(FleetTables(spark, source_dir).telemetry)
 
 
 _DENSE_CTE = BUCKETS_CTE + """,
@@ -77,6 +79,21 @@ FROM dense
 WINDOW w AS (PARTITION BY machineID ORDER BY datetime ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)"""
 
 
+def unpivot_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sensor's time x machine matrix as one long series, numbered by sensor, machine and time."""
+    telemetry = FleetTables(spark, source_dir).telemetry
+    machines = numbered_keys(telemetry, "machineID", run_folder(spark, "machine-places"))
+    return tsops.numbered_cells(telemetry, machines)
+
+
+UNPIVOT_READINGS_SQL = "WITH" + _DENSE_CTE + """
+SELECT row_number() OVER (ORDER BY field, machineID, datetime) AS position, field, machineID, datetime, value
+FROM (SELECT 'volt' AS field, machineID, datetime, volt AS value FROM dense
+      UNION ALL SELECT 'rotate', machineID, datetime, rotate FROM dense
+      UNION ALL SELECT 'pressure', machineID, datetime, pressure FROM dense
+      UNION ALL SELECT 'vibration', machineID, datetime, vibration FROM dense)"""
+
+
 def telemetry_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trailing 72-hour mean and sample deviation of every sensor per machine, complete windows only."""
     return tsops.telemetry_features(FleetTables(spark, source_dir).telemetry)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetcast import schemas as S
 from fleetcast.operators import splits as sp
+from fleetcast.operators.transforms import apply_transform, fit_transform
 from fleetcast.plans.features import LABELED_FEATURES_SQL, labeled_features_from
+from fleetcast.session import run_folder
 from fleetcast.sources.tables import FleetTables
 
 E, TS = S.ENTITY, S.TIME
@@ -144,7 +146,9 @@ FROM (SELECT machineID, datetime,
 def align_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """First-fold train and test rows, one-hot encoded separately, then given the same columns."""
     t, lab = _labeled(spark, source_dir)
-    rows = sp.time_split(lab, first_fold(t)).select("split", E, TS, "failure", "model")
+    path = f"{run_folder(spark, 'align-columns')}/rows"
+    sp.time_split(lab, first_fold(t)).select("split", E, TS, "failure", "model").write.parquet(path)
+    rows = spark.read.parquet(path)
     train, test = (sp.one_hot_own(rows.where(F.col("split") == s)).drop("model") for s in ("train", "test"))
     train, test = sp.align_columns(train, test)
     both = train.unionByName(test)
@@ -157,3 +161,32 @@ SELECT CASE WHEN datetime < f.train_end THEN 'train' ELSE 'test' END AS split, m
   {", ".join(f"CAST(coalesce(model = '{m}', false) AS INTEGER) AS model_{m}" for m in S.MACHINE_MODELS)}
 FROM lab_all, {_FIRST_FOLD} f
 WHERE datetime < f.train_end OR (datetime >= f.test_start AND datetime < f.test_end)""")
+
+
+def transform_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-fold rows scaled, indexed and bucketed by the stored statistics of the training rows."""
+    t, lab = _labeled(spark, source_dir)
+    root = run_folder(spark, "feature-transform")
+    sp.time_split(lab, first_fold(t)).write.parquet(f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    fit_transform(rows.where("split = 'train'"), f"{root}/transform")
+    return apply_transform(spark, rows, f"{root}/transform", ["split", E, TS, "failure"])
+
+
+TRANSFORM_FEATURES_SQL = _over_labeled(f"""
+, rows AS (
+  SELECT CASE WHEN datetime < f.train_end THEN 'train' ELSE 'test' END AS split, l.*
+  FROM lab_all l, {_FIRST_FOLD} f
+  WHERE datetime < f.train_end OR (datetime >= f.test_start AND datetime < f.test_end)),
+train AS (SELECT * FROM rows WHERE split = 'train'),
+fitted AS (
+  SELECT {", ".join(f"avg({c}) AS {c}_m, stddev_samp({c}) AS {c}_s" for c in sp.NUMERIC_FEATURES)},
+         quantile_cont(age, 0.25) AS q1, quantile_cont(age, 0.5) AS q2, quantile_cont(age, 0.75) AS q3 FROM train),
+models AS (
+  SELECT model, CAST(row_number() OVER (ORDER BY count(*) DESC, model) - 1 AS INTEGER) AS place
+  FROM train WHERE model IS NOT NULL GROUP BY model)
+SELECT split, machineID, datetime, failure,
+  {", ".join(f"CASE WHEN {c} IS NOT NULL THEN CASE WHEN {c}_s > 0 THEN ({c} - {c}_m) / {c}_s ELSE 0 END END AS {c}_z" for c in sp.NUMERIC_FEATURES)},
+  coalesce(place, -1) AS model_index,
+  CAST(CAST(age >= q1 AS INTEGER) + CAST(age >= q2 AS INTEGER) + CAST(age >= q3 AS INTEGER) AS INTEGER) AS age_bucket
+FROM rows CROSS JOIN fitted LEFT JOIN models USING (model)""")

@@ -6,7 +6,7 @@ import pytest
 
 from sqlcheck import assert_same, duck
 
-from fleetcast.plans import events, explore, features, ingest, serving, series, splits
+from fleetcast.plans import events, explore, features, ingest, reliability, serving, series, splits
 
 CASES = [
     (explore, "table_counts"), (explore, "describe_numeric"), (explore, "category_counts"),
@@ -29,6 +29,8 @@ CASES = [
     (serving, "prediction_drift"), (serving, "failure_lead_time"),
     (ingest, "csv_fleet_scan"), (ingest, "csv_infer_ingest"), (ingest, "versioned_dataset"),
     (ingest, "parse_timestamps"), (ingest, "telemetry_upsert"),
+    (series, "unpivot_readings"), (splits, "transform_features"), (reliability, "component_survival"),
+    (reliability, "failure_precursors"), (reliability, "prediction_outcomes"),
 ]
 
 # Jobs whose rows come from the hash split, folds or long windows: checked on the odd rows too.
@@ -36,7 +38,8 @@ ODD = {"labeled_features", "telemetry_features", "days_since_replacement", "roll
        "rolling_error_sampled", "failure_labels", "align_repairs", "align_errors", "category_counts",
        "describe_numeric", "profile_columns", "telemetry_upsert", "parse_timestamps", "class_report",
        "prediction_drift", "auc_gate", "evaluate_and_approve", "preview", "resample_first", "densify_grid",
-       "sensor_outages"}
+       "sensor_outages", "unpivot_readings", "transform_features", "component_survival", "failure_precursors",
+       "prediction_outcomes"}
 
 
 def _check(spark, folder, module, name):
