@@ -43,14 +43,13 @@ def order_statistics(df: DataFrame, targets: Mapping[str, Sequence[int]],
     while state:
         # Resolve targets whose bracket is small or a single value.
         small = {t: s for t, s in state.items()
-                 if s["m"] <= collect_limit or s.get("stalled") or (s["lo"] is not None and s["lo"] == s["hi"])}
+                 if s["m"] <= collect_limit or (s["lo"] is not None and s["lo"] == s["hi"])}
         for t, s in small.items():
             if s["lo"] is not None and s["lo"] == s["hi"]:
                 result[t] = float(s["lo"])
         fetch = {t: s for t, s in small.items() if t not in result}
         if fetch:
-            # Distinct values with their multiplicity, once per (column, bracket):
-            # a bracket that stopped shrinking is made of few, repeated values.
+            # Distinct values with their multiplicity, once per (column, bracket).
             brackets: dict[tuple, list] = {}
             for (c, k), s in fetch.items():
                 brackets.setdefault((c, s["lo"], s["hi"]), []).append((k, s))
@@ -98,13 +97,24 @@ def order_statistics(df: DataFrame, targets: Mapping[str, Sequence[int]],
             new_lo, new_hi = s["new"]
             cnt.append(F.count_if(_in(c, s["lo"], s["hi"]) & (F.col(c) < F.lit(new_lo))).alias(f"_b{i}"))
             cnt.append(F.count_if(_in(c, new_lo, new_hi)).alias(f"_m{i}"))
+            cnt += [F.count_if(F.col(c) == F.lit(end)).alias(f"_{side}{i}") for side, end in (("l", new_lo), ("h", new_hi))]
+            cnt += [F.min(F.when((F.col(c) > F.lit(new_lo)) & (F.col(c) < F.lit(new_hi)), F.col(c))).alias(f"_n{i}"),
+                    F.max(F.when((F.col(c) > F.lit(new_lo)) & (F.col(c) < F.lit(new_hi)), F.col(c))).alias(f"_x{i}")]
         row = df.agg(*cnt).first()
-        for i, s in enumerate(state.values()):
-            m_before = s["m"]
+        for i, ((_, k), s) in enumerate(state.items()):
             s["below"] += row[f"_b{i}"]
             s["lo"], s["hi"] = s.pop("new")
             s["m"] = row[f"_m{i}"]
-            s["stalled"] = s["m"] >= m_before
+            # Values repeated at the ends can hold a bracket open: settle on an end, or go on strictly between them.
+            rank, at_lo, at_hi = k - s["below"], row[f"_l{i}"], row[f"_h{i}"]
+            if rank < at_lo:
+                s["hi"] = s["lo"]
+            elif rank >= s["m"] - at_hi:
+                s["lo"] = s["hi"]
+            else:
+                s["lo"], s["hi"] = row[f"_n{i}"], row[f"_x{i}"]
+                s["below"] += at_lo
+                s["m"] -= at_lo + at_hi
     return result
 
 

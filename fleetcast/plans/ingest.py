@@ -3,14 +3,18 @@ timestamp parsing, telemetry upserts, schema anomalies and drift."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcast import schemas as S
+from fleetcast.functions.literals import ntz
 from fleetcast.functions.timekeys import parse_ntz
 from fleetcast.operators import splits as sp
 from fleetcast.operators import validate as va
+from fleetcast.operators.baseline import check_delivery, store_baseline
 from fleetcast.plans.features import LABELED_COLUMNS, LABELED_FEATURES_SQL, labeled_features_from
 from fleetcast.plans.sqltext import CLEAN_CTE
 from fleetcast.session import job_folder, run_folder
@@ -32,6 +36,26 @@ def load_fleet_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {n: csvio.read_csv(spark, f"{folder}/{n}", S.TABLES[n]) for n in S.RAW_INPUTS}
 
 
+class CsvTables(FleetTables):
+    """Fleet tables whose five raw inputs are read from the CSV folders in ``csv_dir``."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, csv_dir: str):
+        super().__init__(spark, source_dir)
+        self.csv_dir = csv_dir
+
+    def raw(self, name: str) -> DataFrame:
+        if name in S.RAW_INPUTS:
+            return csvio.read_csv(self.spark, f"{self.csv_dir}/{name}", S.TABLES[name])
+        return super().raw(name)
+
+
+def ingest_csv(tables: FleetTables, folder: str) -> CsvTables:
+    """Delivers the raw inputs as CSV files below ``folder`` and returns the tables read from there."""
+    for name, df in _raw_inputs(tables).items():
+        csvio.write_csv(df, f"{folder}/{name}")
+    return CsvTables(tables.spark, tables.source_dir, folder)
+
+
 def _column_counts(name: str, df: DataFrame, kinds: dict[str, str] | None = None) -> DataFrame:
     """One row per column: its type (or kind), all rows and non-missing values."""
     def present(f):
@@ -243,3 +267,44 @@ def detect_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Jensen-Shannon drift of each sensor shared by the baseline telemetry and the arrived batch."""
     t = FleetTables(spark, source_dir)
     return va.detect_drift(t.raw("telemetry"), t.raw("telemetry_batch"))
+
+
+DELIVERED = ("telemetry", "errors", "maint", "failures")
+
+
+def baseline_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validates everything since the first training date against a baseline stored from the rows before it.
+
+    Both parts arrive as CSV files. Pass the report to ``require_valid``
+    before training on the delivery.
+    """
+    t = FleetTables(spark, source_dir)
+    cutoff = ntz(min(f.train_end for f in sp.read_folds(t.backtest_folds)))
+    root, reports = run_folder(spark, "baseline-validation"), []
+    for name in DELIVERED:
+        rows = getattr(t, name)
+        for part, chosen in (("baseline", F.col("datetime") < cutoff), ("delivery", F.col("datetime") >= cutoff)):
+            csvio.write_csv(rows.where(chosen), f"{root}/{part}/{name}")
+        baseline, delivery = (csvio.read_csv(spark, f"{root}/{part}/{name}", S.TABLES[name]) for part in ("baseline", "delivery"))
+        store_baseline(baseline, f"{root}/schema/{name}")
+        reports.append(check_delivery(delivery, f"{root}/schema/{name}").select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def _baseline_sql() -> str:
+    parts = []
+    for name in DELIVERED:
+        for f in S.TABLES[name].fields:
+            lacks = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if isinstance(f.dataType, T.DoubleType) else "")
+            unknown = (f"count(*) FILTER (WHERE late AND {f.name} NOT IN (SELECT {f.name} FROM {name}, cutoff "
+                       f"WHERE datetime < cut AND {f.name} IS NOT NULL))" if isinstance(f.dataType, T.StringType) else "NULL")
+            parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE NOT late AND ({lacks})) = 0 AS required, "
+                         f"count(*) FILTER (WHERE late AND ({lacks})) AS missing, {unknown} AS unknown "
+                         f"FROM (SELECT *, datetime >= cut AS late FROM {name}, cutoff)")
+    return ("WITH cutoff AS (SELECT min(train_end) AS cut FROM backtest_folds)\n"
+            "SELECT *, NOT (required AND missing > 0 OR coalesce(unknown, 0) > 0) AS valid FROM (\n"
+            + "\nUNION ALL\n".join(parts) + ")")
+
+
+BASELINE_VALIDATION_SQL = _baseline_sql()

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
+
 import math
 
 from sqlcheck import duck
 
+from fleetcast.operators.quantiles import order_statistics
 from fleetcast.plans import explore, ingest
 
 DRIFT_EXACT_SQL = """
@@ -76,3 +79,23 @@ def test_approximate_profile_within_tolerance(spark, sf001):
                                        ELSE CAST({c} AS DOUBLE) END AS x FROM telemetry)""").iloc[0]
             middle = 0.5 * (rk["n"] - 1) + 1
             assert rk["lt"] + 1 - 0.01 * rk["n"] <= middle <= rk["le"] + 0.01 * rk["n"]
+
+
+def test_order_statistics_collect_no_more_than_the_limit(spark, monkeypatch):
+    # Two heavy values with many distinct ones between them.
+    low, high = spark.range(40_000).selectExpr("1.0D as x"), spark.range(40_000).selectExpr("2.0D as x")
+    between = spark.range(1, 3000).selectExpr("1.0D + id / 3000 as x")
+    df = low.union(high).union(between).cache()
+    collected, collect = [], type(df).collect
+
+    def counted(self):
+        rows = collect(self)
+        collected.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(df), "collect", counted)
+    ranks = [0, 39_999, 40_000, 41_499, 42_998, 42_999, 82_998]
+    found = order_statistics(df, {"x": ranks}, accuracy=100, collect_limit=100)
+    values = [1.0, 1.0, 1 + 1 / 3000, 1.5, 1 + 2999 / 3000, 2.0, 2.0]
+    assert [found["x", k] for k in ranks] == pytest.approx(values, abs=1e-12)
+    assert max(collected, default=0) <= 100 * len(ranks)

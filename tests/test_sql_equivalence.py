@@ -29,7 +29,7 @@ CASES = [
     (serving, "prediction_drift"), (serving, "failure_lead_time"),
     (ingest, "csv_fleet_scan"), (ingest, "csv_infer_ingest"), (ingest, "versioned_dataset"),
     (ingest, "parse_timestamps"), (ingest, "telemetry_upsert"),
-    (series, "unpivot_readings"), (splits, "transform_features"), (reliability, "component_survival"),
+    (ingest, "baseline_validation"), (series, "unpivot_readings"), (splits, "transform_features"), (reliability, "component_survival"),
     (reliability, "failure_precursors"), (reliability, "prediction_outcomes"),
 ]
 
@@ -39,7 +39,7 @@ ODD = {"labeled_features", "telemetry_features", "days_since_replacement", "roll
        "describe_numeric", "profile_columns", "telemetry_upsert", "parse_timestamps", "class_report",
        "prediction_drift", "auc_gate", "evaluate_and_approve", "preview", "resample_first", "densify_grid",
        "sensor_outages", "unpivot_readings", "transform_features", "component_survival", "failure_precursors",
-       "prediction_outcomes"}
+       "prediction_outcomes", "baseline_validation"}
 
 
 def _check(spark, folder, module, name):
