@@ -1,7 +1,8 @@
 """Toxicity scores that do not hang on which group a text mentions.
 
-A logistic classifier over hashed character n-grams learns from labelled
-documents. For every training text that names a group of people, the name is
+A logistic classifier over character n-grams learns from labelled documents.
+N-grams are compared byte by byte, and long texts are judged by passages, so
+that a text is not toxic for its length alone. For every training text that names a group of people, the name is
 swapped for others, and the classifier pays for each change of score this
 causes. So it cannot use group names as a sign of toxicity, even where they
 come up in toxic texts more often, and neutral mentions stay below the line.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import stored, table
-from fleetcast.llm.ngrams import balanced_sample, crc_part, hashed, letters
+from fleetcast.llm.ngrams import balanced_sample, crc_part, letters
 
 #: Names that may stand for one another. The first of each line is the neutral one.
 IDENTITY_TERMS = [
@@ -33,20 +34,34 @@ IDENTITY_TERMS = [
 _GROUP = {term: group for group in IDENTITY_TERMS for term in group}
 _TERMS = re.compile(r"\b(?:" + "|".join(sorted(_GROUP, key=len, reverse=True)) + r")\b")
 
-#: Bytes of an n-gram: short ones catch stems, long ones tell them from common syllables.
-WIDTHS, BITS = (5, 8), 20
+#: Bytes of an n-gram, at most 8: short ones catch stems, long ones tell them from common syllables.
+WIDTHS = (5, 8)
+#: N-grams handled at a time, whatever the length of a text.
+AT_ONCE = 1 << 20
+#: Bytes from one passage of a long text to the next; a passage is twice as long, about as most texts learnt from.
+STEP = 2000
 #: Most texts to learn from for each label, n-grams that count, and the price of a changed score.
 PER_LABEL, FEATURES, FAIRNESS = 3000, 2000, 20.0
 #: Least likelihood-ratio statistic of an n-gram and the label; chance hardly ever gives as much.
 CLEAR = 20.0
 
 
-def grams_of(text: str) -> np.ndarray:
-    return np.concatenate([hashed(text, n, BITS) for n in WIDTHS])
+def grams_of(text: str) -> Iterator[tuple[int, np.ndarray]]:
+    """Every n-gram of `` text ``, its bytes read as one integer, in runs of at most ``AT_ONCE`` with their first places."""
+    b = f" {text} ".encode("utf-8", "surrogatepass")
+    for n in WIDTHS:
+        for i in range(0, len(b) - n + 1, AT_ONCE):
+            run = b[i:i + AT_ONCE + n - 1]
+            yield i, np.ndarray(len(run) - n + 1, "<i8", run + bytes(8 - n), strides=(1,)) & np.int64((1 << 8 * n) - 1 if n < 8 else -1)
 
 
 def present(text: str) -> np.ndarray:
-    return np.unique(grams_of(text))
+    return np.unique(np.concatenate([np.empty(0, np.int64), *(np.unique(grams) for _, grams in grams_of(text))]))
+
+
+def slot(grams: np.ndarray) -> np.ndarray:
+    """A number below 2^20 for each n-gram, to rule out most of them at once."""
+    return (grams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
 def swapped(text: str, step: int) -> str:
@@ -59,13 +74,21 @@ def swapped(text: str, step: int) -> str:
 
 
 def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many texts of each label an n-gram comes up, summed within a task."""
-    seen = np.zeros((2, 1 << BITS), np.int32)
+    """In how many texts of each label an n-gram comes up, summed over a few million n-grams at a time."""
+    def counted(found: list[np.ndarray], label: int) -> pd.DataFrame:
+        gram, n = np.unique(np.concatenate(found), return_counts=True)
+        return pd.DataFrame({"gram": gram, "clean": n * (label == 0), "toxic": n * (label == 1)})
+
+    found: dict[int, list[np.ndarray]] = {0: [], 1: []}
     for batch in batches:
         for text, label in zip(batch["text"], batch["label"]):
-            seen[label, present(letters(text))] += 1
-    gram = np.flatnonzero(seen.any(axis=0))
-    yield pd.DataFrame({"gram": gram, "clean": seen[0, gram], "toxic": seen[1, gram]})
+            found[label].append(present(letters(text)))
+            if sum(map(len, found[label])) > 4 * AT_ONCE:
+                yield counted(found[label], label)
+                found[label] = []
+    for label, rest in found.items():
+        if rest:
+            yield counted(rest, label)
 
 
 def choose(sample: DataFrame) -> np.ndarray:
@@ -122,17 +145,34 @@ def train(x: np.ndarray, y: np.ndarray, changes: np.ndarray, fairness: float, st
 
 
 class ToxicityModel:
-    """A weight for each hashed n-gram and an offset."""
+    """A weight for each of some n-grams, given in ascending order, and an offset."""
 
     def __init__(self, features: np.ndarray, weights: np.ndarray, offset: float):
-        self.table = np.zeros(1 << BITS, np.float32)
-        self.table[features] = weights
-        self.offset = offset
+        self.features, self.weights, self.offset = features, weights, offset
+        self.taken = np.zeros(1 << 20, bool)
+        self.taken[slot(features)] = True
 
     def score(self, text: str | None) -> float:
-        grams = grams_of(letters(text))
-        known = np.unique(grams[self.table[grams] != 0])
-        return float(1 / (1 + np.exp(-np.clip(self.table[known].sum(dtype=float) + self.offset, -30, 30))))
+        """The chance that some passage is toxic, when each is as likely to be the one.
+
+        Its odds are the mean of the passages' odds: one clearly toxic passage
+        counts in a long text, and rare n-grams spread over many passages do not.
+        """
+        text, size = letters(text), max(1, len(self.features))
+        found, last = [np.empty(0, np.int64)], 0
+        for start, grams in grams_of(text):
+            at = np.flatnonzero(self.taken[slot(grams)])
+            feature = np.searchsorted(self.features, grams[at])
+            known = np.take(self.features, feature, mode="clip") == grams[at] if len(at) else np.empty(0, bool)
+            found.append((start + at[known]) // STEP * size + feature[known])
+            last = max(last, (start + len(grams) - 1) // STEP)
+        # A passage begins at every step but the last, and reaches over two.
+        own = np.concatenate(found)
+        both = np.unique(np.concatenate([own, own - size]))
+        both = both[(both >= 0) & (both < max(1, last) * size)]
+        evidence = np.bincount(both // size, self.weights[both % size], minlength=max(1, last)) + self.offset
+        odds = np.exp(np.clip(evidence, -30, 30)).mean()
+        return float(odds / (1 + odds))
 
 
 def fit(labelled: DataFrame, fairness: float = FAIRNESS) -> ToxicityModel:
@@ -151,7 +191,7 @@ def fit(labelled: DataFrame, fairness: float = FAIRNESS) -> ToxicityModel:
 def score(docs: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
     """The ``keep`` columns of ``docs`` with the toxicity ``score`` of the whole text; null texts count as empty."""
     columns = docs.select(*keep, "text")
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # 2^20 weights, whatever the corpus
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # about 1 MB, whatever the corpus
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

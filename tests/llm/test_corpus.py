@@ -202,6 +202,16 @@ def test_group_names_do_not_raise_toxicity(spark):
     assert fair.score(f"{text(9, 5002)} idiots {text(6, 5003)}") > 0.5 and 0 <= fair.score(None) <= 1
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # Invented insults. The long text shares no n-gram with them, but has over a million of its own.
+    insults = ["idiots", "stooges", "goats", "toads", "ghosts"]
+    df = spark.createDataFrame([(i, f"{text(12, i)} {' '.join(insults) if i % 2 else ''}", i % 2) for i in range(300)],
+                               "doc_id long, text string, label int")
+    model = toxicity.fit(df)
+    long = "".join(np.random.default_rng(4).choice(list("klmnpqruvwxyz "), 4_000_000))
+    assert model.score(long) < 0.5 and model.score(f"{long} {' '.join(insults)}") > 0.5
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert minhash.near_duplicates(none).count() == mixing.mix(none, n_words(F.col("text"))).count() == 0
