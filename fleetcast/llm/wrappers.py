@@ -1,11 +1,13 @@
-"""Main text of web pages, by wrappers inferred for each host.
+"""Main text of web pages, by wrappers inferred for each template of a host.
 
-Pages of one host come from few templates. Each page is read as a stream of
+Pages of one host come from few templates, told apart by the outer elements
+that hold their text. Each page is read as a stream of
 tags and text slots, in which repetitions are folded to groups. Streams of the
-same host are aligned step by step: where they differ, the unmatched part
+same template are aligned step by step: where they differ, the unmatched part
 becomes optional or merges with a repeated group. What results is a regular
-expression without alternatives, the host's wrapper. Its text slots are judged
-over all pages of the host, and those of the main text are read out of every page.
+expression without alternatives, the template's wrapper. Its text slots are judged
+over all pages of the template, and those of the main text are read out of every
+page. A page that has none of them is judged by itself.
 
 Equal streams are counted before any alignment, so a host with a third of all
 pages costs no more than its templates differ.
@@ -44,6 +46,7 @@ BESIDE_WORDS = set(
     "cookies disclaimer discussion disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
     "notification outbrain pagination popup promo promotion recommended related replies respond share sharing sidebar signup "
     "social sponsor sponsored subscribe taboola toolbar widget".split())
+_LEAF = re.compile(r"(?:p|h\d|li|blockquote|pre)(?:\.|$)")
 MAIN = re.compile(r"(?:^|/)(?:article|main)\b")
 
 _STREAMS = "host string, kind string, value string, pages long, chars long, link_chars long"
@@ -126,6 +129,12 @@ def read(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
     return stream, blocks
 
 
+def template(name: str, blocks: list[tuple[str, str, int]]) -> str:
+    """The host ``name`` with the outer elements around the text of a page."""
+    outer = {"/".join([x for x in slot.split("/") if not _LEAF.match(x)][:4]) for slot, _, _ in blocks if slot[:1] != "!"}
+    return "\n".join([name, *sorted(outer)])
+
+
 def folded(stream: list[str]) -> list[str]:
     """Folds adjacent repetitions of up to six tokens to one group, marked ``+``."""
     for period in range(1, 7):
@@ -167,7 +176,7 @@ def align(a: list[str], b: list[str]) -> list[str]:
 
 
 def infer(streams: list[str]) -> str:
-    """Aligns the streams of a host, from the most common to the rarest."""
+    """Aligns the streams of a template, from the most common to the rarest."""
     wrapper: list[str] = []
     for i, stream in enumerate(streams):
         tokens = [t for t in stream.split("\n") if t]
@@ -198,12 +207,13 @@ def main_slots(slots: pd.DataFrame) -> list[str]:
 
 
 def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts equal streams, and the text of each slot, by host."""
+    """Counts equal streams, and the text of each slot, by template."""
     for batch in batches:
         streams: Counter = Counter()
         slots: dict[tuple[str, str], list[int]] = {}
         for name, page in zip(batch["host"], batch["html"]):
             stream, blocks = read(page)
+            name = template(name, blocks)
             streams[name, "\n".join(folded(stream))] += 1
             for slot, text, linked in blocks:
                 size = slots.setdefault((name, slot), [0, 0])
@@ -227,9 +237,9 @@ def decide(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def infer_wrappers(pages: DataFrame, parts: int = 32) -> DataFrame:
-    """Wrapper and main text slots of every host of ``pages`` (host, html).
+    """Wrapper and main text slots of every template of ``pages`` (host, html); ``host`` then names the template.
 
-    The streams of a host are first aligned in ``parts`` groups, then the
+    The streams of a template are first aligned in ``parts`` groups, then the
     resulting wrappers with one another.
     """
     sizes = [F.sum(c).alias(c) for c in ("pages", "chars", "link_chars")]
@@ -247,20 +257,34 @@ def main_text(pages: DataFrame) -> DataFrame:
     Returns page_id, url, text and n_chars. Blocks are joined by a line feed,
     white space within a block is one space, and character references are
     decoded. Null or empty pages, and pages without main text, give an empty
-    text. Pages without a host in their URL share one wrapper.
+    text. Pages without a host in their URL count as one host.
     """
     known = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
     wrappers = stored(infer_wrappers(known), "wrappers").select(F.col("host").alias("of"), "main")
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = []
-            for page, main in zip(batch["html"], batch["main"]):
-                slots = set(main) if main is not None else set()
-                texts.append("\n".join(text for slot, text, _ in read(page)[1] if slot in slots))
-            yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
+            blocks = [read(page)[1] for page in batch["html"]]
+            yield batch[["page_id", "url"]].assign(
+                host=[template(name, own) for name, own in zip(batch["host"], blocks)],
+                slots=[[b[0] for b in own] for own in blocks], texts=[[b[1] for b in own] for own in blocks],
+                links=[[b[2] for b in own] for own in blocks])
 
-    return (known.join(wrappers, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "main")
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for slots, texts, links, main in zip(batch["slots"], batch["texts"], batch["links"], batch["main"]):
+                chosen = set(main) if main is not None else set()
+                if chosen.isdisjoint(slots):
+                    own = pd.DataFrame({"value": slots, "chars": [len(t) for t in texts], "link_chars": links})
+                    chosen = set(main_slots(own.groupby("value", as_index=False).sum())) if len(own) else set()
+                out.append("\n".join(text for slot, text in zip(slots, texts) if slot in chosen))
+            yield batch[["page_id", "url"]].assign(text=out, n_chars=[len(t) for t in out])
+
+    read_pages = known.mapInPandas(
+        blocks_of, "page_id long, url string, host string, slots array<string>, texts array<string>, links array<long>")
+    return (read_pages.join(wrappers, F.col("host") == F.col("of"), "left")
+            .select("page_id", "url", "slots", "texts", "links", "main")
             .mapInPandas(extract, "page_id long, url string, text string, n_chars long"))
 
 

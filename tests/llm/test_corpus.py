@@ -174,6 +174,15 @@ def test_page_text_without_the_parts_around_it(spark):
     assert found[10] == found[11] == "" and found[12] == "plain words"
 
 
+def test_each_template_of_a_host_has_its_own_main_text(spark):
+    long = "<p>A paragraph with far more text than the other templates of this host have.</p>" * 5
+    pages = [f"<body><article>{long}</article></body>"] * 6 + ["<body><div class=product><p>A pump.</p></div></body>",
+                                                              "<body><div class=page><div class=job><p>A job.</p></div></div></body>"]
+    rows = [(i, url, page) for url in ("http://a.example/x", "no host") for i, page in enumerate(pages)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found if r["page_id"] == 6} == {"A pump."} and {r["text"] for r in found if r["page_id"] == 7} == {"A job."}
+
+
 def test_wrappers_fold_repetitions_and_differences():
     a, b = ["ul", "li", "li", "li", "/ul", "p"], ["ul", "li", "/ul", "div", "p"]
     assert wrappers.align(wrappers.folded(a), wrappers.folded(b)) == ["ul", "li+", "/ul", "div?", "p"]
