@@ -47,6 +47,8 @@ BESIDE_WORDS = set(
     "notification outbrain pagination popup promo promotion recommended related replies respond share sharing sidebar signup "
     "social sponsor sponsored subscribe taboola toolbar widget".split())
 _LEAF = re.compile(r"(?:p|h\d|li|blockquote|pre)(?:\.|$)")
+#: Elements that hold the page or its main text, whatever they are called.
+HOLDERS = {"html", "body", "main", "article"}
 MAIN = re.compile(r"(?:^|/)(?:article|main)\b")
 
 _STREAMS = "host string, kind string, value string, pages long, chars long, link_chars long"
@@ -58,17 +60,24 @@ def host(url):
 
 
 def named(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in a path, and whether it lies beside the main text."""
+    """An element's name in a path, and whether it lies beside the main text.
+
+    Names of elements that only a word marks begin with ``~``. A word says
+    nothing about the elements that hold the page or its main text.
+    """
     words = {w.lower() for m in _MARKS.findall(attributes) for w in _PARTS.findall("".join(m))} if "=" in attributes else set()
-    beside = tag in BESIDE_TAGS or bool(words & BESIDE_WORDS)
-    return (tag + "".join(f".{w}" for w in sorted(words) if not w.isdigit())), beside
+    name = tag + "".join(f".{w}" for w in sorted(words) if not w.isdigit())
+    if tag in BESIDE_TAGS:
+        return name, True
+    marked = tag not in HOLDERS and bool(words & BESIDE_WORDS)
+    return "~" * marked + name, False
 
 
 def read(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
     """The stream of a page, and its blocks as (slot, text, characters in links).
 
-    The slot of a block is the path of elements around it. Slots beside the
-    main text begin with ``!``. Unclosed and surplus tags are tolerated.
+    The slot of a block is the path of elements around it. Slots in elements
+    that always lie beside the main text begin with ``!``. Unclosed and surplus tags are tolerated.
     """
     stream, blocks, stack, text = [], [], [], []
     linked = depth = at = 0
@@ -117,7 +126,7 @@ def read(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
         name, beside = named(tag, m[4])
         if tag == "a":
             depth += 1
-        if tag in INLINE and not beside:
+        if tag in INLINE and name[0] != "~":
             continue
         end_block()
         if stack and (stack[-1][0] == "p" and tag not in INLINE or tag in CLOSED_BY.get(stack[-1][0], ())):
@@ -131,7 +140,7 @@ def read(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
 
 def template(name: str, blocks: list[tuple[str, str, int]]) -> str:
     """The host ``name`` with the outer elements around the text of a page."""
-    outer = {"/".join([x for x in slot.split("/") if not _LEAF.match(x)][:4]) for slot, _, _ in blocks if slot[:1] != "!"}
+    outer = {"/".join([x for x in slot.split("/") if not _LEAF.match(x)][:4]) for slot, _, _ in blocks if slot[:1] != "!" and "~" not in slot}
     return "\n".join([name, *sorted(outer)])
 
 
@@ -188,9 +197,22 @@ def slots_in(wrapper: str) -> list[str]:
     return re.findall(r"#([^\s()+*?]*)", wrapper)
 
 
+def set_aside(slots: pd.DataFrame) -> set[str]:
+    """The slots in elements marked by a word, but for elements that hold most of the text."""
+    held: Counter = Counter()
+    marked = {}
+    for slot, chars in zip(slots["value"], slots["chars"]):
+        path = slot.split("/")
+        marked[slot] = ["/".join(path[:i + 1]) for i, name in enumerate(path) if name[:1] == "~"]
+        held.update(dict.fromkeys(marked[slot], chars))
+    most = slots["chars"].sum() / 2
+    return {slot for slot, around in marked.items() if any(held[x] <= most for x in around)}
+
+
 def main_slots(slots: pd.DataFrame) -> list[str]:
     """The slots of the main text: those in an article, or else in the smallest element with most of the unlinked text."""
     own = slots[~slots["value"].str.startswith("!").astype(bool)]
+    own = own[~own["value"].isin(set_aside(own))]
     inside = own[own["value"].str.contains(MAIN).astype(bool)]
     if inside["chars"].sum():
         return inside["value"].tolist()

@@ -183,6 +183,16 @@ def test_each_template_of_a_host_has_its_own_main_text(spark):
     assert {r["text"] for r in found if r["page_id"] == 6} == {"A pump."} and {r["text"] for r in found if r["page_id"] == 7} == {"A job."}
 
 
+def test_words_in_the_names_of_outer_elements_do_not_hide_the_text(spark):
+    beside = "<div class=sidebar><p>Side.</p></div>"
+    pages = [f"<body class='has-sidebar'><div><p>The main text.</p></div>{beside}</body>",
+             f"<body><div class='content no-sidebar'><p>The main text.</p></div>{beside}</body>",
+             f"<body><article class='post comments-open'><p>The main text.</p></article>{beside}</body>"]
+    rows = [(i, f"http://{i}.example/x", page) for i, page in enumerate(pages)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r["text"] for r in found] == ["The main text."] * 3
+
+
 def test_wrappers_fold_repetitions_and_differences():
     a, b = ["ul", "li", "li", "li", "/ul", "p"], ["ul", "li", "/ul", "div", "p"]
     assert wrappers.align(wrappers.folded(a), wrappers.folded(b)) == ["ul", "li+", "/ul", "div?", "p"]
