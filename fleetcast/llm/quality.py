@@ -3,7 +3,10 @@
 Instead of one fixed cutoff, every rule measures how unusual a document is
 among documents of its own language and source. A mergeable quantile sketch
 is kept per (language, source); sketches of small groups are merged up to the
-language, or to the whole corpus. A document fails a rule when its measure
+language, or to the whole corpus. Junk in over a quarter of a group would raise
+the group's own limit. So where its lower quartile is ordinary for the language,
+the language's limit holds if lower, and likewise for a language in the corpus;
+groups that differ as a whole keep their own. A document fails a rule when its measure
 lies above the upper quartile by more than ``SPREADS`` interquartile ranges
 and by more than the rule's smallest meaningful distance.
 """
@@ -95,7 +98,8 @@ def limits(measured: DataFrame) -> DataFrame:
 
     def fence(sketch: Column, least: float) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(SPREADS * (high - low), F.lit(least))
+        return F.struct(low.alias("low"), high.alias("high"),
+                        (high + F.greatest(SPREADS * (high - low), F.lit(least))).alias("limit"))
 
     def merged(*keys: str) -> DataFrame:
         return groups.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(r).alias(r) for r in RULES])
@@ -106,8 +110,17 @@ def limits(measured: DataFrame) -> DataFrame:
     by_lang = fences(merged("lang"), "lang").select(
         F.col("lang").alias("l_lang"), F.col("n").alias("l_n"), F.col("limits").alias("l_limits"))
     overall = fences(merged()).select(F.col("limits").alias("a_limits"))
-    chosen = (F.when(F.col("n") >= SMALLEST_GROUP, F.col("limits"))
-              .when(F.col("l_n") >= SMALLEST_GROUP, F.col("l_limits")).otherwise(F.col("a_limits")))
+
+    def within(n: Column, own: Column, above: Column, limit: Column) -> Column:
+        """The limit of a group in a larger one, whose quartiles are ``above`` and whose limit is ``limit``."""
+        capped = F.when(own["low"] <= above["high"], F.least(own["limit"], limit)).otherwise(own["limit"])
+        return F.when(n >= SMALLEST_GROUP, capped).otherwise(limit)
+
+    def limit(rule: str) -> Column:
+        own, of_lang, of_all = (F.col(c)[rule] for c in ("limits", "l_limits", "a_limits"))
+        return within(F.col("n"), own, of_lang, within(F.col("l_n"), of_lang, of_all, of_all["limit"]))
+
+    chosen = F.struct(*[limit(r).alias(r) for r in RULES])
     return (fences(groups, "lang", "source")
             .join(by_lang, F.col("lang").eqNullSafe(F.col("l_lang")))
             .join(F.broadcast(overall))  # one row

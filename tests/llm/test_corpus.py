@@ -93,6 +93,16 @@ def test_quality_counts_and_verdict(spark):
     assert found[103]["n_dup_lines"] == 1 and found[103]["n_repeat_words"] == 11
 
 
+def test_a_source_with_much_junk_does_not_raise_its_limits(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SMALLEST_GROUP", 20)
+    def marked(i):  # made-up symbol spam
+        return " ".join(w + "###" for w in text(80, i).split())
+    rows = [(i, text(80, i), "en", "good", 0) for i in range(100)] + [(100 + i, text(80, 100 + i), "en", "bad", 0) for i in range(20)]
+    rows += [(200 + i, marked(i), "en", "bad", 0) for i in range(15)] + [(300 + i, marked(300 + i), "en", "code", 0) for i in range(20)]
+    kept = {r["doc_id"] for r in quality.judge(spark.createDataFrame(rows, DOCS)).where("kept").collect()}
+    assert kept == {r[0] for r in rows if not 200 <= r[0] < 300}
+
+
 def test_pseudonyms_keep_the_format_and_the_links(spark):
     # Invented numbers and addresses.
     rows = [(1, "Card 4539 1488 0343 6467, born 1980-02-29, call +1 (319) 555-5132.", 9), (2, "4539148803436467 from 10.1.2.3 SSN 123-45-6789", 9),
