@@ -29,6 +29,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Stores a frame with a number of its own for each row (``_row``), to join on where ids are missing or repeated."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
@@ -39,4 +44,4 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-__all__ = ["ASCII_SPACE", "GAP", "WORD", "n_words", "stored", "table", "words"]
+__all__ = ["ASCII_SPACE", "GAP", "WORD", "n_words", "numbered", "stored", "table", "words"]

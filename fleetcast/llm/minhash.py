@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import stored, table
+from fleetcast.llm.common import numbered, stored, table
 from fleetcast.llm.shingles import mixed, shingle_set
 
 BANDS, ROWS, MINIMA = 24, 5, 128
@@ -241,6 +241,10 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_corpus(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    """``docs`` with one document of each near-duplicate group, that with the smallest id."""
+    rows = numbered(docs, "distinct-rows")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("of"), "component_id")
+    kept = (rows.select("_row", "doc_id").join(groups, F.col("_row") == F.col("of")).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first"))
+            .select(F.col("first")["_row"].alias("kept_row")))
+    return rows.join(kept, F.col("_row") == F.col("kept_row"), "left_semi").drop("_row")

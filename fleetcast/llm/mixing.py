@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import n_words, stored, table
+from fleetcast.llm.common import n_words, numbered, stored, table
 
 ROWS_PER_SLICE = 20_000
 
@@ -54,11 +54,11 @@ def source_targets(totals: DataFrame, weights: Sequence[float], share: float, mo
 
 
 def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-        most: float = 2.0, seed: int = 17, whole: bool = False) -> DataFrame:
+        most: float = 2.0, seed: int = 17, whole: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """How much of every document a mix by source takes.
 
-    ``docs`` needs ``doc_id`` and ``source``. Returns doc_id, size, source_size,
-    target and taken: the words taken over all epochs, at most ``most`` rounded
+    ``docs`` needs ``doc_id`` and ``source``. Returns doc_id, the columns named in
+    ``keep``, size, source_size, target and taken: the words taken over all epochs, at most ``most`` rounded
     up times the document. With ``whole`` false, the document at the cut is
     taken up to the budget, so a source meets its target to the word; with it
     true, that document is taken when at least half of it fits.
@@ -67,7 +67,7 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), sha
     Repeated ids are treated as separate documents. An empty table gives an
     empty result.
     """
-    rows = stored(docs.select("doc_id", "source", size.cast("long").alias("size"),
+    rows = stored(docs.select("doc_id", *keep, "source", size.cast("long").alias("size"),
                               F.xxhash64(F.lit(seed), "doc_id").alias("key")), "mix-sizes")
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = stored(source_targets(totals, weights, share, most), "mix-targets")
@@ -81,7 +81,7 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), sha
     up_to = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = slice_sums.select(F.col("of").alias("s_of"), F.col("part").alias("s_part"),
                                F.coalesce(F.sum("words").over(up_to), F.lit(0)).alias("start"))
-    in_order = (Window.partitionBy("of", "part").orderBy("key", "doc_id", "size")
+    in_order = (Window.partitionBy("of", "part").orderBy("key", "doc_id", "size", *keep)
                 .rowsBetween(Window.unboundedPreceding, -1))
     placed = (dealt.withColumn("inside", F.coalesce(F.sum("size").over(in_order), F.lit(0)))
               .join(starts, F.col("of").eqNullSafe(F.col("s_of")) & (F.col("part") == F.col("s_part")))
@@ -91,7 +91,7 @@ def mix(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), sha
     rest = budget - epochs * F.col("source_size") - F.col("before")
     last = (F.when(rest * 2 >= F.col("size"), F.col("size")).otherwise(0) if whole
             else F.greatest(F.lit(0), F.least(F.col("size"), rest)))
-    return placed.select("doc_id", "size", "source_size", "target",
+    return placed.select("doc_id", *keep, "size", "source_size", "target",
                          (epochs * F.col("size") + last).cast("long").alias("taken"))
 
 
@@ -102,8 +102,9 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mixed_corpus(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents of the mix, each as often as it is taken, whole, with the columns of ``docs``."""
-    taken = (mix(docs, n_words(F.col("text")), whole=True)
-             .where("taken > 0").select(F.col("doc_id").alias("mixed_id"), (F.col("taken") / F.col("size")).cast("int").alias("times")))
-    return (docs.join(taken, F.col("doc_id") == F.col("mixed_id"))
+    rows = numbered(docs, "mix-rows")
+    taken = (mix(rows, n_words(F.col("text")), whole=True, keep=["_row"])
+             .where("taken > 0").select(F.col("_row").alias("mixed_row"), (F.col("taken") / F.col("size")).cast("int").alias("times")))
+    return (rows.join(taken, F.col("_row") == F.col("mixed_row"))
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), "times")))
             .select(*docs.columns))

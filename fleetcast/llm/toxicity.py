@@ -216,5 +216,10 @@ def scored_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def civil_corpus(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` without the toxic ones, with their columns."""
     model = fit(labelled_documents(spark, docs, source_dir))
-    toxic = score(docs, model, "doc_id").where("score >= 0.5").select(F.col("doc_id").alias("toxic_id"))
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    sent = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series([sent.value.score(t) for t in texts], dtype=float)
+
+    return docs.where(scores("text") < 0.5)

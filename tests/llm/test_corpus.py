@@ -103,6 +103,23 @@ def test_a_source_with_much_junk_does_not_raise_its_limits(spark, monkeypatch):
     assert kept == {r[0] for r in rows if not 200 <= r[0] < 300}
 
 
+def test_stages_keep_rows_with_missing_and_repeated_ids(spark, tmp_folder):
+    rows = [(None if i < 5 else 7, text(60, i), "en", "a", 0) for i in range(10)]
+    rows += [(7, text(60, 9), "en", "a", 0), (None, text(60, 9), "en", "a", 0)]  # copies
+    df = spark.createDataFrame(rows, DOCS)
+    kept = minhash.distinct_corpus(spark, df, tmp_folder).collect()
+    assert sorted(r["text"] for r in kept) == sorted(text(60, i) for i in range(10)) and kept[0].asDict().keys() == set(df.columns)
+    # At 150 % of the words, 10 texts of one length are taken 15 times, each once or twice.
+    mixed = [r["text"] for r in mixing.mixed_corpus(spark, df.limit(10), tmp_folder).collect()]
+    assert len(mixed) == 15 and {mixed.count(text(60, i)) for i in range(10)} == {1, 2}
+    # Invented insults; only they make a row go.
+    bad = [(None, f"{text(12, i)} {'idiots stooges' if i % 2 else ''}", "en", "a", 0) for i in range(20)]
+    known = [(i, f"{text(12, i)} {'idiots stooges' if i % 2 else ''}", "en", "a", 0) for i in range(100, 300)]
+    spark.createDataFrame([(r[0], r[0] % 2) for r in known], "doc_id long, toxic int").write.parquet(f"{tmp_folder}/labels.parquet")
+    civil = toxicity.civil_corpus(spark, spark.createDataFrame(bad + known, DOCS), tmp_folder).collect()
+    assert len(civil) == 110 and not any("idiots" in r["text"] for r in civil)
+
+
 def test_pseudonyms_keep_the_format_and_the_links(spark):
     # Invented numbers and addresses.
     rows = [(1, "Card 4539 1488 0343 6467, born 1980-02-29, call +1 (319) 555-5132.", 9), (2, "4539148803436467 from 10.1.2.3 SSN 123-45-6789", 9),
