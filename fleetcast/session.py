@@ -42,11 +42,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def job_folder(spark: SparkSession, name: str, source_dir: str) -> str:
-    """The folder in which a job keeps its state for one source between runs, below the storage root.
-
-    A stream knows files by path: a source whose files are replaced under
-    their old names needs another storage root.
-    """
+    """The folder in which a job keeps its state for one source between runs, below the storage root."""
     source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/fleetcast-jobs/{name}-{source}"
 

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.functions.text import fold_text
-from fleetcast.session import job_folder
-from fleetcast.streaming.sources import run_available, table_stream
+from fleetcast.streaming.sources import run_available, state_folder, table_stream
 
 
 def stats_state(log: DataFrame) -> DataFrame:
@@ -44,6 +43,6 @@ def read_monitor(spark: SparkSession, out_path: str) -> DataFrame:
 
 def prediction_monitor_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the prediction log and returns the continuously maintained daily statistics."""
-    root = job_folder(spark, "prediction-monitor", source_dir)
+    root = state_folder(spark, "prediction-monitor", source_dir, "prediction_log")
     run_monitor(table_stream(spark, source_dir, "prediction_log"), f"{root}/stats", f"{root}/checkpoint")
     return read_monitor(spark, f"{root}/stats")

@@ -25,10 +25,10 @@ from fleetcast import schemas as S
 from fleetcast.functions.literals import hours
 from fleetcast.functions.timekeys import bucket_end
 from fleetcast.operators import timeseries as tsops
-from fleetcast.session import cut_lineage, job_folder
+from fleetcast.session import cut_lineage
 from fleetcast.sources.stores import store_exists, upsert_partitions
 from fleetcast.sources.tables import clean_readings
-from fleetcast.streaming.sources import run_available, table_stream
+from fleetcast.streaming.sources import run_available, state_folder, table_stream
 
 E, TS = S.ENTITY, S.TIME
 FIELDS = list(S.SENSOR_FIELDS)
@@ -117,7 +117,7 @@ def run_feature_stream(stream: DataFrame, state: FeatureStreamState, checkpoint:
 
 def telemetry_features_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the telemetry of a source folder and returns the maintained 72-hour features."""
-    root = job_folder(spark, "feature-stream", source_dir)
+    root = state_folder(spark, "feature-stream", source_dir, "telemetry")
     state = FeatureStreamState(spark, f"{root}/state")
     run_feature_stream(table_stream(spark, source_dir, "telemetry"), state, f"{root}/checkpoint")
     return state.read_features()

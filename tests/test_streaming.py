@@ -13,7 +13,7 @@ from fleetcast.operators import timeseries as ts
 from fleetcast.sources.tables import FleetTables, read_table
 from fleetcast.streaming import monitor
 from fleetcast.streaming.sources import table_stream
-from fleetcast.streaming.stream_features import FeatureStreamState, run_feature_stream
+from fleetcast.streaming.stream_features import FeatureStreamState, run_feature_stream, telemetry_features_stream
 
 
 def _drop(df, folder, name, part):
@@ -83,3 +83,14 @@ def test_arrivals_retrain_only_when_clean(spark, sf0001, tmp_folder):
     assert sorted(log) == [0, 1]
     assert log[0]["anomalies"] == 0 and log[0]["retrained"] and store_exists(spark, log[0]["model_path"])
     assert log[1]["anomalies"] > 0 and not log[1]["retrained"] and log[1]["model_path"] is None
+
+
+def test_streams_start_anew_when_a_file_is_replaced(spark, sf0001, tmp_folder):
+    log = read_table(spark, sf0001, "prediction_log")
+    tel = read_table(spark, sf0001, "telemetry").where("machineID <= 3")
+    for part in (1, 2):
+        rows, readings = log.where(F.col("request_id") % 2 == part - 1), tel.where(F.col("machineID") % 2 == part - 1)
+        rows.write.mode("overwrite").parquet(f"{tmp_folder}/prediction_log.parquet")  # a folder with new part files
+        _drop(readings, tmp_folder, "telemetry", 1)  # a file under its old name
+        assert_same(monitor.prediction_monitor_stream(spark, tmp_folder), mx.daily_stats(rows).toPandas())
+        assert_same(telemetry_features_stream(spark, tmp_folder), ts.telemetry_features(readings).toPandas())
