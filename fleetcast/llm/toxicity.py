@@ -44,6 +44,8 @@ STEP = 2000
 PER_LABEL, FEATURES, FAIRNESS = 3000, 2000, 20.0
 #: Least likelihood-ratio statistic of an n-gram and the label; chance hardly ever gives as much.
 CLEAR = 20.0
+#: Evidence given to every text when there are no examples to learn from.
+UNKNOWN = -3.0
 
 
 def grams_of(text: str) -> Iterator[tuple[int, np.ndarray]]:
@@ -176,12 +178,17 @@ class ToxicityModel:
 
 
 def fit(labelled: DataFrame, fairness: float = FAIRNESS) -> ToxicityModel:
-    """Learns from a bounded, balanced sample of ``labelled`` (doc_id, text, label 0 or 1); other labels are left out."""
+    """Learns from a bounded, balanced sample of ``labelled`` (doc_id, text, label 0 or 1); other labels are left out.
+
+    Without examples of both labels nothing is known to be toxic, and every text gets the same low score.
+    """
     known = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     # Copies would make every word of theirs look telling.
     sample = stored(balanced_sample(known, "label", PER_LABEL, 2 * PER_LABEL).dropDuplicates(["label", "text"]), "toxicity-sample")
     features = choose(sample)
     rows = sample.mapInPandas(lambda it: examples(it, features), "label int, change boolean, x binary").toPandas()
+    if rows["label"].nunique() < 2:
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0, np.float32), UNKNOWN)
     x = np.frombuffer(b"".join(rows["x"]), np.int8).reshape(len(rows), len(features)).astype(np.float32)
     change = rows["change"].to_numpy(bool)
     weights, offset = train(x[~change], rows["label"].to_numpy()[~change], x[change], fairness)
