@@ -14,6 +14,8 @@ number of tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,20 +47,18 @@ def usable(vector: Column) -> Column:
 def choose_pivots(vectors: DataFrame) -> np.ndarray:
     """Up to ``PIVOTS`` different vectors, chosen by a hash of their ids from a bounded sample."""
     rows = vectors.orderBy(F.xxhash64(F.lit(5), "vec_id"), "vec_id").limit(8 * PIVOTS).select("embedding").collect()
-    different = list(dict.fromkeys(tuple(r[0]) for r in rows))
-    return np.array([v for v in different if len(v) == len(different[0])][:PIVOTS], float)
+    return np.array(list(dict.fromkeys(tuple(r[0]) for r in rows))[:PIVOTS], float)
 
 
 def index(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Adds the place of every pivot in the order of each vector; vectors of another length than the pivots are left out."""
+    """Adds the place of every pivot in the order of each vector."""
     def place(batches):
         for batch in batches:
             x = np.stack(batch["embedding"]) if len(batch) else np.empty((0, pivots.shape[1]))
             places = np.argsort(orders(x, pivots), axis=1).astype(np.uint8)
             yield batch.assign(places=[p.tobytes() for p in places])
 
-    return (vectors.where(F.size("embedding") == pivots.shape[1]).select("vec_id", "embedding")
-            .mapInPandas(place, _INDEXED))
+    return vectors.select("vec_id", "embedding").mapInPandas(place, _INDEXED)
 
 
 def search_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -87,14 +87,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     Returns query_id, rank from 1, vec_id and score, the Euclidean distance in
     double precision; ties go to the smaller id. Null and zero vectors and
-    vectors with null or non-finite components take no part. A table without
+    vectors with null or non-finite components take no part. Vectors of different
+    lengths have no distance; each length is searched by itself. A table without
     usable vectors gives an empty result.
     """
     good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding")))
-    pivots = choose_pivots(good)
-    if not len(pivots):
-        return good.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    indexed = stored(index(good, pivots), "permutations")
+    lengths = [r[0] for r in good.select(F.size("embedding")).distinct().collect()]
+    found = [nearest_of_one_length(good.where(F.size("embedding") == n), is_query, k) for n in sorted(lengths)]
+    return reduce(DataFrame.unionAll, found) if found else vectors.sparkSession.createDataFrame(
+        [], "query_id long, rank int, vec_id long, score double")
+
+
+def nearest_of_one_length(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
+    indexed = stored(index(vectors, choose_pivots(vectors)), "permutations")
     asked = indexed.where(is_query)
     blocks, groups = (max(1, -(-df.count() // n)) for df, n in ((indexed, BLOCK), (asked, GROUP)))
 
