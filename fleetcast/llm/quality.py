@@ -20,7 +20,8 @@ from fleetcast.llm.common import ASCII_SPACE, n_words, stored, table, words
 
 SYMBOLS = "#*$%&|<>"
 SPREADS = 4.0
-#: Groups with fewer documents use the limits of their language, then of the corpus.
+#: From so many documents on, a group has limits of its own. Below, they blend into those of its language, then of the
+#: corpus, which alone count for groups of half the size or less.
 SMALLEST_GROUP = 200
 #: Measure and the least distance above the upper quartile that counts as unusual.
 RULES = {
@@ -114,7 +115,8 @@ def limits(measured: DataFrame) -> DataFrame:
     def within(n: Column, own: Column, above: Column, limit: Column) -> Column:
         """The limit of a group in a larger one, whose quartiles are ``above`` and whose limit is ``limit``."""
         capped = F.when(own["low"] <= above["high"], F.least(own["limit"], limit)).otherwise(own["limit"])
-        return F.when(n >= SMALLEST_GROUP, capped).otherwise(limit)
+        share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), 2 * n / SMALLEST_GROUP - 1))
+        return share * capped + (1 - share) * limit
 
     def limit(rule: str) -> Column:
         own, of_lang, of_all = (F.col(c)[rule] for c in ("limits", "l_limits", "a_limits"))
