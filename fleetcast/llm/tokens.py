@@ -4,7 +4,8 @@ A tokenizer first cuts a text into pieces at white space and then encodes each
 piece by itself, so pieces that come up again need not be encoded again. Every
 Python worker keeps the ids of the pieces it has met in a dictionary of at
 most ``MOST_PIECES`` entries. Texts with unusual white space, on which the
-cutting rules of tokenizers differ, are encoded in one go.
+cutting rules of tokenizers differ, and those that spell out a special token
+are encoded in one go.
 """
 
 from __future__ import annotations
@@ -49,10 +50,11 @@ class Encoder:
         if name not in _loaded:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-            tokenizer.encode_special_tokens = True
             _loaded[name] = tokenizer, {}
         self.tokenizer, self.known = _loaded[name]
         self.model = self.tokenizer.model
+        #: Written out in a text, these count as one token each and may hold white space.
+        self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.folds = self.encoded(["A"]) == self.encoded(["a"])
         #: Whether plain words may go straight to the model; true for byte-level tokenizers.
         self.direct = [self.word(p) for p in self.lead(_PROBES, spaces_count)] == self.encoded(self.lead(_PROBES, spaces_count))
@@ -62,7 +64,7 @@ class Encoder:
         """The ids of a whole text; none for a null or empty one."""
         if not text:
             return b""
-        if _UNUSUAL.search(text):
+        if _UNUSUAL.search(text) or any(t in text for t in self.whole):
             return self.encoded([text])[0]
         pieces = self.cut(text)
         known = self.known
