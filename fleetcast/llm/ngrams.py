@@ -12,8 +12,12 @@ _OTHERS = re.compile(r"[\W\d_]+")
 
 
 def letters(text: str | None) -> str:
-    """The letters of a text in lower case, with one space for everything between them."""
-    return _OTHERS.sub(" ", (text or "").lower()).strip()
+    """The letters of a text in lower case, with one space for everything between them; empty if it has none.
+
+    Signs such as ½ stay beside letters, but are none.
+    """
+    found = _OTHERS.sub(" ", (text or "").lower()).strip()
+    return found if any(map(str.isalpha, found)) else ""
 
 
 def hashed(text: str, n: int, bits: int) -> np.ndarray:
