@@ -14,12 +14,20 @@ through the network, so the cost of a text is that of one pattern search.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import table
+from fleetcast.session import job_folder
+from fleetcast.sources.stores import store_exists
 
 ROUNDS = 10
+#: Setting of the Spark session with the secret key of all pseudonyms.
+KEY_SETTING = "spark.fleetcast.pseudonyms.secret"
+#: International country codes of one and two digits; all others have three.
+SHORT_CODES = r"^(?:1|7|2[07]|3[0123469]|4[013456789]|5[12345678]|6[0123456]|8[1246]|9[0123458])"
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{8,15}(?!\d)|(?<![\w.+-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-])"
@@ -89,10 +97,15 @@ def card_pseudonym(value: Column, key: str) -> Column:
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
-    """Keeps the country code where one is set apart."""
-    code = F.regexp_extract(value, r"^\+(\d{1,3})[ .(-]", 1)
-    rest = F.substr(digits_of(value), F.length(code) + 1)
-    return refilled(value, F.concat(code, permuted_digits(rest, key, F.concat(F.lit("phone"), code))))
+    """Keeps the country code. It follows from the digits, so a number stays linked however it is spaced.
+
+    Numbers without one are North American by their form, and linked to the same number with it.
+    """
+    digits = digits_of(value)
+    short = F.regexp_extract(digits, SHORT_CODES, 0)
+    code = F.when(~value.startswith("+"), "").when(short != "", short).otherwise(F.substr(digits, F.lit(1), F.lit(3)))
+    rest = F.substr(digits, F.length(code) + 1)
+    return refilled(value, F.concat(code, permuted_digits(rest, key, F.concat(F.lit("phone"), F.when(code == "", "1").otherwise(code)))))
 
 
 def social_pseudonym(value: Column, key: str) -> Column:
@@ -114,26 +127,33 @@ def address_pseudonym(value: Column, key: str) -> Column:
 
 
 def date_layout(value: Column) -> Column:
-    return (F.when(value.contains("-"), F.lit("yyyy-MM-dd")).when(value.contains("/"), F.lit("dd/MM/yyyy"))
-            .otherwise(F.lit("dd.MM.yyyy")))
+    return (F.when(value.contains("-"), F.lit("yyyy-MM-dd")).when(value.contains("."), F.lit("dd.MM.yyyy"))
+            .when(F.substr(value, F.lit(4), F.lit(2)) > "12", F.lit("MM/dd/yyyy")).otherwise(F.lit("dd/MM/yyyy")))
 
 
 def parsed_date(value: Column) -> Column:
     """The date, or null unless it exists and lies in 1900 to 2099; 12/31/1999 counts as month first."""
-    day_first = F.try_to_timestamp(value, date_layout(value)).cast("date")
-    month_first = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).cast("date")
-    found = F.coalesce(day_first, F.when(value.contains("/"), month_first))
+    found = F.try_to_timestamp(value, date_layout(value)).cast("date")
     return F.when(F.year(found).between(1900, 2099), found)
 
 
-def date_pseudonym(value: Column, key: str) -> Column:
-    day = F.datediff(parsed_date(value), F.lit(FIRST_DAY).cast("date"))
+def permuted_date(date: Column, key: str) -> Column:
+    day = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
     out = feistel(F.floor(day / DAYS_RIGHT), day % DAYS_RIGHT, F.lit(DAYS_LEFT), F.lit(DAYS_RIGHT), key, F.lit("date"))
-    moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (out["a"] * DAYS_RIGHT + out["b"]).cast("int"))
-    iso = F.date_format(moved, "yyyy-MM-dd")
-    mark = F.when(value.contains("/"), F.lit("/")).otherwise(F.lit("."))
-    return F.when(value.contains("-"), iso).otherwise(
-        F.concat(F.substr(iso, F.lit(9), F.lit(2)), mark, F.substr(iso, F.lit(6), F.lit(2)), mark, F.substr(iso, F.lit(1), F.lit(4))))
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), (out["a"] * DAYS_RIGHT + out["b"]).cast("int"))
+
+
+def date_pseudonym(value: Column, key: str) -> Column:
+    """Another date in the same layout.
+
+    A date that can only be read month first is permuted on until the result
+    can only be read so too: 3 in 5 days lie after the 12th.
+    """
+    date, layout = parsed_date(value), date_layout(value)
+    month_first = F.aggregate(F.sequence(F.lit(1), F.lit(60)), permuted_date(date, key),
+                              lambda d, _: F.when(F.day(d) > 12, d).otherwise(permuted_date(d, key)))
+    return F.when(layout == "MM/dd/yyyy", F.date_format(month_first, "MM/dd/yyyy")).otherwise(
+        F.call_function("date_format", permuted_date(date, key), layout))
 
 
 def email_pseudonym(value: Column, key: str) -> Column:
@@ -160,26 +180,44 @@ def pseudonymise(df: DataFrame, text: str, key: str, count: str | None = None) -
     every run. With ``count``, adds a column with the number of values
     replaced. A null text stays null with count 0.
     """
-    found, names = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0)), df.columns
-    searched = df.withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
-    replaced = searched.withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-    between = F.split(F.col(text), ANY, -1)
-    value = F.zip_with("_found", "_new", lambda old, new: F.coalesce(new, old))
+    own = F.col("row")[text]
+    found = F.coalesce(F.regexp_extract_all(own, F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
+    replaced = (df.select(F.struct("*").alias("row")).select("row", found.alias("found"))
+                .select("row", "found", F.transform("found", lambda v: pseudonym(v, key)).alias("new")))
+    between = F.split(own, ANY, -1)
+    value = F.zip_with("found", "new", lambda old, new: F.coalesce(new, old))
     joined = F.array_join(F.zip_with(between, value, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    out = {text: F.when(F.size("_found") == 0, F.col(text)).otherwise(joined)}
+    out = {text: F.when(F.size("found") == 0, own).otherwise(joined)}
     if count:
-        out[count] = F.size(F.array_compact("_new")).cast("long")
-    return replaced.select(*[out.get(c, F.col(f"`{c}`")).alias(c) for c in names],
-                           *([out[count].alias(count)] if count and count not in names else []))
+        out[count] = F.size(F.array_compact("new")).cast("long")
+    return replaced.select(*[out.get(c, F.col("row")[c]).alias(c) for c in dict.fromkeys([*df.columns, *out])])
+
+
+def secret_key(spark: SparkSession) -> str:
+    """The key of ``KEY_SETTING``, or else one drawn at random on first use and kept in the session's storage.
+
+    Whoever can read that storage can undo the pseudonyms, so set a key of your own where others can.
+    """
+    given = spark.conf.get(KEY_SETTING, None)
+    if given:
+        return given
+    folder = job_folder(spark, "pseudonyms", "secret")
+
+    def kept() -> str | None:
+        return spark.read.schema("secret string").parquet(folder).agg(F.min("secret")).first()[0]
+
+    if not store_exists(spark, folder) or kept() is None:
+        spark.createDataFrame([(secrets.token_hex(32),)], "secret string").write.mode("append").parquet(folder)
+    return kept()
 
 
-def pseudonymised_documents(spark: SparkSession, source_dir: str, key: str = "rotate this key") -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents with personal data replaced, and how many values each had."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, "text", key, "n_replaced")
+    return pseudonymise(docs, "text", secret_key(spark), "n_replaced")
 
 
-def private_corpus(spark: SparkSession, docs: DataFrame, source_dir: str, key: str = "rotate this key") -> DataFrame:
+def private_corpus(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` with personal data replaced and ``n_chars``, where present, counted anew."""
-    out = pseudonymise(docs, "text", key)
+    out = pseudonymise(docs, "text", secret_key(spark))
     return out.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else out
