@@ -30,8 +30,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
-    """Stores a frame with a number of its own for each row (``_row``), to join on where ids are missing or repeated."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
+    """Stores every row whole, as ``doc``, beside a ``row`` number of its own.
+
+    Jobs join their decisions on that number where ids are missing or
+    repeated, and no column of theirs can clash with one of the row.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
 
 
 def words(text: Column) -> Column:

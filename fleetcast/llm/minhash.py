@@ -243,8 +243,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_corpus(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest id."""
     rows = numbered(docs, "distinct-rows")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("of"), "component_id")
-    kept = (rows.select("_row", "doc_id").join(groups, F.col("_row") == F.col("of")).groupBy("component_id")
-            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")).alias("first"))
-            .select(F.col("first")["_row"].alias("kept_row")))
-    return rows.join(kept, F.col("_row") == F.col("kept_row"), "left_semi").drop("_row")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("of"), "component_id")
+    kept = (rows.select("row", "doc.doc_id").join(groups, F.col("row") == F.col("of")).groupBy("component_id")
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first"))
+            .select(F.col("first")["row"].alias("kept_row")))
+    return rows.join(kept, F.col("row") == F.col("kept_row"), "left_semi").select("doc.*")

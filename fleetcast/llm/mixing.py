@@ -103,8 +103,7 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_corpus(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The documents of the mix, each as often as it is taken, whole, with the columns of ``docs``."""
     rows = numbered(docs, "mix-rows")
-    taken = (mix(rows, n_words(F.col("text")), whole=True, keep=["_row"])
-             .where("taken > 0").select(F.col("_row").alias("mixed_row"), (F.col("taken") / F.col("size")).cast("int").alias("times")))
-    return (rows.join(taken, F.col("_row") == F.col("mixed_row"))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(1), "times")))
-            .select(*docs.columns))
+    taken = (mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), n_words(F.col("text")), whole=True, keep=["row"])
+             .where("taken > 0").select(F.col("row").alias("mixed_row"), (F.col("taken") / F.col("size")).cast("int").alias("times")))
+    return (rows.join(taken, F.col("row") == F.col("mixed_row"))
+            .select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*"))

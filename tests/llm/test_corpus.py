@@ -258,6 +258,85 @@ def test_long_clean_texts_are_not_toxic(spark):
     assert model.score(long) < 0.5 and model.score(f"{long} {' '.join(insults)}") > 0.5
 
 
+def test_telephone_numbers_stay_linked_and_dates_keep_their_layout(spark):
+    # Invented numbers.
+    texts = ["+1 319 555 5132", "+13195555132", "+1 (319) 555-5132", "(319) 555-5132", "+49 151 2345 6789", "07/25/2001", "07/08/2001"]
+    texts += [f"{m:02}/{d}/1999" for m in range(1, 13) for d in range(13, 29)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = [r["text"] for r in pseudonyms.pseudonymise(df, "text", "key").orderBy("doc_id").collect()]
+    numbers = [re.sub(r"\D", "", t)[-10:] for t in out[:4]]
+    assert len(set(numbers)) == 1 and numbers[0] != "3195555132" and out[0].startswith("+1 ") and out[4].startswith("+49 ")
+    assert all(dt.datetime.strptime(t, "%m/%d/%Y").day > 12 for t in [out[5], *out[7:]]) and len(set(out[7:])) == len(texts) - 7
+    assert dt.datetime.strptime(out[6], "%d/%m/%Y")
+
+
+def test_pseudonyms_need_the_key_of_the_session(spark, tmp_folder):
+    spark.createDataFrame([(1, "10.1.2.3")], "doc_id long, text string").write.parquet(f"{tmp_folder}/documents.parquet")
+    def found():
+        return pseudonyms.pseudonymised_documents(spark, tmp_folder).first()["text"]
+    drawn = found()
+    assert found() == drawn != "10.1.2.3" and len(pseudonyms.secret_key(spark)) == 64
+    spark.conf.set(pseudonyms.KEY_SETTING, "made up for this test")
+    try:
+        assert found() != drawn
+    finally:
+        spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
+def test_without_labels_nothing_is_toxic(spark, docs, tmp_folder):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_folder}/labels.parquet")
+    assert toxicity.civil_corpus(spark, docs, tmp_folder).count() == docs.count()
+    only = spark.createDataFrame([(i, text(9, i), 1) for i in range(20)], "doc_id long, text string, label int")
+    assert toxicity.fit(only).score(text(9, 3)) < 0.5
+
+
+def test_vectors_of_each_length_are_searched_by_themselves(spark):
+    rows = [(i, [float(i + 1), 1.0, 2.0]) for i in range(30)] + [(100 + i, [float(i), 1.0]) for i in range(4)] + [(200, [1.0])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True), 3).collect()
+    assert {r["query_id"] for r in found} == {r[0] for r in rows[:-1]} and len(found) == 3 * 34
+    assert {r["vec_id"] for r in found if r["query_id"] == 100} == {101, 102, 103}
+
+
+def test_stages_keep_columns_named_like_those_of_their_own(spark, tmp_folder):
+    names = ["row", "doc", "epoch", "times", "taken", "size", "mixed_row", "found", "new", "component_id", "of", "kept_row", "_row"]
+    df = spark.createDataFrame([(i, text(60, i), "en", "a", *[99] * len(names)) for i in range(10)],
+                               f"doc_id long, text string, lang string, source string, {', '.join(n + ' int' for n in names)}")
+    for stage in (minhash.distinct_corpus, mixing.mixed_corpus, pseudonyms.private_corpus):
+        out = stage(spark, df, tmp_folder)
+        assert out.columns == df.columns and {r[n] for r in out.collect() for n in names} == {99}
+
+
+def test_one_more_document_does_not_move_limits_much(spark):
+    def limit(n):
+        rows = [(i, "en", "own" if i < n else "rest", *([0.5 if i < n else 0.0] * 5)) for i in range(n + 2000)]
+        measured = spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(f"{r} double" for r in quality.RULES))
+        return quality.limits(measured).where("of_source = 'own'").first()["limits"]["symbol_share"]
+    steps = [limit(n) for n in (100, 101, 150, 199, 200)]
+    assert steps == sorted(steps) and steps[1] - steps[0] < 0.02 and steps[4] - steps[3] < 0.02 and steps[4] > steps[0] + 0.4
+
+
+def test_texts_that_spell_out_special_tokens_get_the_same_ids(spark):
+    texts = ["a <|endoftext|> b", "<|startoftext|>The end.<|endoftext|>", "<|endoftext|>", "x<|endoftext|>\n\n  y"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    own = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    found = {r["doc_id"]: r["ids_crc32"] for r in packing.pack(df, tokenizer("word_bpe_49k.json")).collect()}
+    assert found == {i: zlib.crc32(np.array([*own.encode(t, add_special_tokens=False).ids, 0], "<u4").tobytes()) for i, t in enumerate(texts)}
+
+
+def test_the_corpus_pipeline_from_end_to_end(spark, docs, tmp_folder):
+    import corpus_pipeline
+    rows = [(1000 + i, f"{text(80, i + 500)} {'idiots stooges' if i % 2 else ''}", "en", "a", 0) for i in range(200)]  # invented insults
+    whole = docs.drop("sequence_id").union(spark.createDataFrame(rows, DOCS).drop("sequence_id"))
+    whole.write.parquet(f"{tmp_folder}/documents.parquet")
+    spark.createDataFrame([(r[0], r[0] % 2) for r in rows], "doc_id long, toxic int").write.parquet(f"{tmp_folder}/labels.parquet")
+    packed = corpus_pipeline.run(spark, tmp_folder).toPandas()
+    kept = set(packed["doc_id"])
+    assert not kept & {r[0] for r in rows if r[0] % 2} and {r[0] for r in rows if not r[0] % 2} <= kept
+    assert not kept & {*range(200, 208), 300} and 5 in kept  # near copies of 5
+    assert packed.groupby("sequence_id")["length"].sum().max() <= 2048
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert minhash.near_duplicates(none).count() == mixing.mix(none, n_words(F.col("text"))).count() == 0
