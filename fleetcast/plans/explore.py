@@ -72,6 +72,27 @@ SELECT {fold('model')} AS model, CAST(5 * floor(age / 5) AS INTEGER) AS bin_star
 FROM machines GROUP BY 1, 2"""
 
 
+def value_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of every sensor reading and of machine age, in bins whose width follows from the values."""
+    t = FleetTables(spark, source_dir)
+    return prof.value_histograms(t.telemetry, dict.fromkeys(S.SENSOR_FIELDS)).unionByName(
+        prof.value_histograms(t.machines, {"age": 1.0}))
+
+
+def _histogram_sql(field: str, table: str, least: str) -> str:
+    return f"""
+SELECT '{field}' AS field, floor(v / width) * width AS bin_start, width, count(*) AS n
+FROM (SELECT v, greatest(CASE WHEN q75 = q25 THEN 1.0 ELSE pow(2.0, floor(log2(2 * (q75 - q25) / cbrt(n)))) END, {least}) AS width
+      FROM (SELECT {field}::DOUBLE AS v FROM {table} WHERE {field} IS NOT NULL AND isfinite({field}::DOUBLE)),
+           (SELECT quantile_cont({field}::DOUBLE, 0.25) AS q25, quantile_cont({field}::DOUBLE, 0.75) AS q75, count(*) AS n
+            FROM {table} WHERE {field} IS NOT NULL AND isfinite({field}::DOUBLE)))
+GROUP BY ALL"""
+
+
+VALUE_HISTOGRAMS_SQL = "\nUNION ALL".join(
+    [_histogram_sql(f, "telemetry", "0.0") for f in S.SENSOR_FIELDS] + [_histogram_sql("age", "machines", "1.0")])
+
+
 def failure_rate_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures per registered machine for each folded machine model."""
     t = FleetTables(spark, source_dir)

@@ -11,12 +11,13 @@ from pyspark.sql import types as T
 
 from fleetcast import schemas as S
 from fleetcast.functions.literals import ntz
+from fleetcast.functions.text import fold_text
 from fleetcast.functions.timekeys import parse_ntz
 from fleetcast.operators import splits as sp
 from fleetcast.operators import validate as va
 from fleetcast.operators.baseline import check_delivery, store_baseline
 from fleetcast.plans.features import LABELED_COLUMNS, LABELED_FEATURES_SQL, labeled_features_from
-from fleetcast.plans.sqltext import CLEAN_CTE
+from fleetcast.plans.sqltext import CLEAN_CTE, fold
 from fleetcast.session import job_folder, run_folder
 from fleetcast.sources import csvio
 from fleetcast.sources.stores import read_store, upsert_partitions
@@ -269,6 +270,30 @@ def detect_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return va.detect_drift(t.raw("telemetry"), t.raw("telemetry_batch"))
 
 
+#: The column of categories of each table of events.
+CATEGORIES = {"errors": "errorID", "maint": "comp", "failures": "failure"}
+
+
+def category_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the mix of errors, repairs and failures moved since the first training date, spelling variants folded."""
+    t = FleetTables(spark, source_dir)
+    cutoff, found = ntz(min(f.train_end for f in sp.read_folds(t.backtest_folds))), []
+    for name, column in CATEGORIES.items():
+        rows = t.raw(name).select(TS, fold_text(column).alias(column))
+        drift = va.category_drift(rows.where(F.col(TS) < cutoff), rows.where(F.col(TS) >= cutoff), column)
+        found.append(drift.select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "*"))
+    return reduce(DataFrame.union, found)
+
+
+CATEGORY_DRIFT_SQL = "WITH cutoff AS (SELECT min(train_end) AS cut FROM backtest_folds)" + "\nUNION ALL".join(f"""
+SELECT '{name}' AS table_name, '{column}' AS column_name, coalesce(sum(old), 0)::BIGINT AS baseline_rows,
+       coalesce(sum(new), 0)::BIGINT AS delivery_rows, max(abs(old / old_rows - new / new_rows)) AS linf,
+       coalesce(list(value ORDER BY value) FILTER (WHERE old = 0 AND value IS NOT NULL), []) AS appeared,
+       coalesce(list(value ORDER BY value) FILTER (WHERE new = 0 AND value IS NOT NULL), []) AS vanished
+FROM (SELECT *, nullif(sum(old) OVER (), 0) AS old_rows, nullif(sum(new) OVER (), 0) AS new_rows FROM (
+        SELECT {fold(column)} AS value, count(*) FILTER (WHERE datetime < cut) AS old, count(*) FILTER (WHERE datetime >= cut) AS new
+        FROM {name}, cutoff GROUP BY 1))""" for name, column in CATEGORIES.items())
+
 DELIVERED = ("telemetry", "errors", "maint", "failures")
 
 

@@ -31,6 +31,7 @@ CASES = [
     (ingest, "parse_timestamps"), (ingest, "telemetry_upsert"),
     (ingest, "baseline_validation"), (series, "unpivot_readings"), (splits, "transform_features"), (reliability, "component_survival"),
     (reliability, "failure_precursors"), (reliability, "prediction_outcomes"),
+    (ingest, "category_drift"), (explore, "value_histograms"),
 ]
 
 # Jobs whose rows come from the hash split, folds or long windows: checked on the odd rows too.
@@ -39,7 +40,7 @@ ODD = {"labeled_features", "telemetry_features", "days_since_replacement", "roll
        "describe_numeric", "profile_columns", "telemetry_upsert", "parse_timestamps", "class_report",
        "prediction_drift", "auc_gate", "evaluate_and_approve", "preview", "resample_first", "densify_grid",
        "sensor_outages", "unpivot_readings", "transform_features", "component_survival", "failure_precursors",
-       "prediction_outcomes", "baseline_validation"}
+       "prediction_outcomes", "baseline_validation", "category_drift", "value_histograms"}
 
 
 def _check(spark, folder, module, name):
