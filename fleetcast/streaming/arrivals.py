@@ -6,13 +6,14 @@ file whose columns or types drifted is seen as it is. The job counts its
 rows and its schema anomalies against the telemetry baseline; only a clean
 arrival is merged into the telemetry store, followed by a refit of the
 exported model on the rebuilt labelled table and its publication. One
-record per arrival is written keyed by batch id and name, and the stream's
-checkpoint records finished arrivals, so a restart never reprocesses one.
+record per arrival is written keyed by name, with the size and time of its
+files, so a restart never reprocesses one, and a file that is delivered again
+with other contents is a new arrival that replaces the record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,13 +25,13 @@ from fleetcast.session import job_folder
 from fleetcast.sources.stores import read_store, store_exists, upsert_partitions
 from fleetcast.sources.tables import FleetTables, clean_readings
 from fleetcast.sources.telemetry_store import TelemetryStore
-from fleetcast.streaming.sources import arriving, run_available
+from fleetcast.streaming.sources import arriving, run_available, state_folder
 
 E, TS = S.ENTITY, S.TIME
 ARRIVALS_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()), T.StructField("anomalies", T.LongType()),
     T.StructField("retrained", T.BooleanType()), T.StructField("model_path", T.StringType()),
-    T.StructField("batch_id", T.LongType()), T.StructField("arrival", T.StringType()),
+    T.StructField("bytes", T.LongType()), T.StructField("changed", T.TimestampType()), T.StructField("arrival", T.StringType()),
 ])
 
 
@@ -51,10 +52,13 @@ class ArrivalHandler:
         """Processes each arrival of one micro-batch: a single file, or all files of a folder."""
         name = F.regexp_extract("path", r"([^/]+\.parquet)(?:/.*)?$", 1)
         folder = F.regexp_extract("path", r"^(.*?[^/]+\.parquet)(?:/.*)?$", 1)
-        for row in files.select(name.alias("name"), folder.alias("folder")).distinct().orderBy("name").collect():
-            self.handle_arrival(self.spark.read.parquet(row["folder"]), batch_id, row["name"])
+        arrivals = files.groupBy(name.alias("arrival"), folder.alias("folder")).agg(
+            F.sum("length").alias("bytes"), F.max("modificationTime").alias("changed"))
+        new = arrivals.join(self.read_log(), ["arrival", "bytes", "changed"], "left_anti")
+        for row in new.orderBy("arrival").collect():
+            self.handle_arrival(self.spark.read.parquet(row["folder"]), row)
 
-    def handle_arrival(self, batch: DataFrame, batch_id: int, name: str) -> None:
+    def handle_arrival(self, batch: DataFrame, arrival: Row) -> None:
         rows = batch.count()
         anomalies = va.detect_anomalies(self.tables.raw("telemetry"), batch).count()
         model_path = None
@@ -68,9 +72,10 @@ class ArrivalHandler:
             t = self.tables
             labeled = build_labeled_features(telemetry, t.errors, t.maint, t.failures, t.machines)
             model = md.fit_multiclass(labeled, self.params)
-            model_path = md.save_model(model, f"{self.root}/serving/arrival-{batch_id:06d}-{name}")
-        record = self.spark.createDataFrame([(rows, anomalies, anomalies == 0, model_path, batch_id, name)], ARRIVALS_SCHEMA)
-        upsert_partitions(record, self.log, ["batch_id", "arrival"])
+            model_path = md.save_model(model, f"{self.root}/serving/arrival-{arrival['changed']:%Y%m%d%H%M%S}-{arrival['arrival']}")
+        record = self.spark.createDataFrame([(rows, anomalies, anomalies == 0, model_path, arrival["bytes"], arrival["changed"],
+                                              arrival["arrival"])], ARRIVALS_SCHEMA)
+        upsert_partitions(record, self.log, ["arrival"])
 
     def read_log(self) -> DataFrame:
         if not store_exists(self.spark, self.log):
@@ -79,13 +84,13 @@ class ArrivalHandler:
 
 
 def arrival_paths(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Paths of ``<name>.parquet`` / ``<name>-<part>.parquet`` files arriving in ``folder``, each a file or a folder.
+    """Paths, sizes and times of ``<name>.parquet`` / ``<name>-<part>.parquet`` files arriving in ``folder``, each a file or a folder.
 
-    Only the path column is used, so file contents are not read by the stream.
+    File contents are not read by the stream.
     """
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     return (spark.readStream.format("binaryFile").schema(listing)
-            .load(arriving(folder, name)).select("path"))
+            .load(arriving(folder, name)).drop("content"))
 
 
 def run_arrivals(paths: DataFrame, handler: ArrivalHandler, checkpoint: str) -> None:
@@ -98,5 +103,7 @@ def retrain_on_arrival(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = FleetTables(spark, source_dir)
     root = job_folder(spark, "arrivals", source_dir)
     handler = ArrivalHandler(tables, root)
-    run_arrivals(arrival_paths(spark, source_dir, "telemetry_batch"), handler, f"{root}/checkpoint")
-    return handler.read_log().orderBy("batch_id", "arrival").select("rows", "anomalies", "retrained")
+    # Progress starts anew when a known file has changed; finished arrivals are told by their records.
+    progress = state_folder(spark, "arrivals-progress", source_dir, "telemetry_batch")
+    run_arrivals(arrival_paths(spark, source_dir, "telemetry_batch"), handler, f"{progress}/checkpoint")
+    return handler.read_log().orderBy("arrival").select("rows", "anomalies", "retrained")

@@ -17,7 +17,7 @@ from fleetcast.session import job_folder
 from fleetcast.sources import csvio
 from fleetcast.sources.stores import read_store
 from fleetcast.sources.tables import read_table
-from fleetcast.streaming import monitor
+from fleetcast.streaming import arrivals, monitor
 
 
 def test_monitor_reads_a_table_stored_as_a_folder_and_keeps_its_progress(spark, sf0001, tmp_folder):
@@ -87,3 +87,24 @@ def test_backtest_reports_folds_without_test_rows_and_its_models_are_published(s
     from pyspark.ml import PipelineModel
 
     assert md.predict(PipelineModel.load(row["serving_path"]), labeled_features(spark, sf0001)).count() > 0
+
+
+def test_results_follow_tables_that_change_between_runs(spark, sf001, tmp_folder):
+    for name in ("prediction_log", "approval_thresholds", "telemetry", "telemetry_batch"):
+        read_table(spark, sf001, name).coalesce(1).write.parquet(f"{tmp_folder}/{name}.parquet")
+    folder = f"{tmp_folder}/approval_thresholds.parquet"
+    low, high = (spark.createDataFrame([("accuracy", None, x)], S.TABLES["approval_thresholds"]) for x in (0.0, 2.0))
+    low.write.mode("overwrite").parquet(folder)
+    assert serving.model_publish(spark, tmp_folder).count() == serving.cv_summary(spark, tmp_folder).first()["versions"] == 3
+    high.write.mode("overwrite").parquet(folder)
+    assert serving.model_publish(spark, tmp_folder).count() == 0
+    low.write.mode("overwrite").parquet(folder)
+    read_table(spark, sf001, "prediction_log").where("model_version < 'v_3'").write.mode("overwrite").parquet(
+        f"{tmp_folder}/prediction_log.parquet")
+    assert serving.model_publish(spark, tmp_folder).count() == serving.cv_summary(spark, tmp_folder).first()["versions"] == 2
+
+    batch = read_table(spark, sf001, "telemetry_batch")
+    assert [r["rows"] for r in arrivals.retrain_on_arrival(spark, tmp_folder).collect()] == [batch.count()]
+    batch.limit(10).write.mode("overwrite").parquet(f"{tmp_folder}/telemetry_batch.parquet")
+    for _ in range(2):
+        assert [r["rows"] for r in arrivals.retrain_on_arrival(spark, tmp_folder).collect()] == [10]

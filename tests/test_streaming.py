@@ -79,8 +79,8 @@ def test_arrivals_retrain_only_when_clean(spark, sf0001, tmp_folder):
     _drop(read_table(spark, sf0001, "telemetry_batch"), landing, "telemetry_batch", 2)
     run()
     run()
-    log = {r["batch_id"]: r for r in handler.read_log().collect()}
-    assert sorted(log) == [0, 1]
+    log = handler.read_log().orderBy("arrival").collect()
+    assert [r["arrival"] for r in log] == ["telemetry_batch-001.parquet", "telemetry_batch-002.parquet"]
     assert log[0]["anomalies"] == 0 and log[0]["retrained"] and store_exists(spark, log[0]["model_path"])
     assert log[1]["anomalies"] > 0 and not log[1]["retrained"] and log[1]["model_path"] is None
 
