@@ -5,21 +5,29 @@ that hold their text. Each page is read as a stream of
 tags and text slots, in which repetitions are folded to groups. Streams of the
 same template are aligned step by step: where they differ, the unmatched part
 becomes optional or merges with a repeated group. What results is a regular
-expression without alternatives, the template's wrapper. Its text slots are judged
-over all pages of the template, and those of the main text are read out of every
-page. A page that has none of them is judged by itself.
+expression without alternatives, the template's wrapper.
 
-Equal streams are counted before any alignment, so a host with a third of all
-pages costs no more than its templates differ.
+Every page is then matched against its wrapper, which gives each of its elements
+a place there. So elements of the same name are told apart, and the text of one
+place can be compared over all pages. Text that is equal on all of them belongs
+to the template. The main text is the smallest part of the wrapper that holds
+most of the text that varies and is no link; it is taken whole. A page that has
+no text there is judged by itself.
+
+Equal streams are counted before any alignment, and many different ones are
+aligned in groups of bounded size, whose wrappers are aligned in turn.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +36,7 @@ from pyspark.sql import functions as F
 from fleetcast.llm.common import stored, table
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
     r"|<(script|style|title|textarea|template|iframe|noscript|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>"""
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)", re.S | re.I)
@@ -40,7 +48,7 @@ EMPTY = set("area base br col embed hr img input link meta param source track".s
 #: Elements whose end tag may be missing, and what ends them.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: Elements, and words in class, id or role, that mark parts beside the main text.
-BESIDE_TAGS = set("aside button dialog footer form head header menu nav select".split())
+BESIDE_TAGS = set("aside button dialog footer head header menu nav select".split())
 BESIDE_WORDS = set(
     "ad ads adslot advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disclaimer discussion disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
@@ -51,7 +59,12 @@ _LEAF = re.compile(r"(?:p|h\d|li|blockquote|pre)(?:\.|$)")
 HOLDERS = {"html", "body", "main", "article"}
 MAIN = re.compile(r"(?:^|/)(?:article|main)\b")
 
-_STREAMS = "host string, kind string, value string, pages long, chars long, link_chars long"
+#: Streams of one template that are aligned in one group.
+TOGETHER = 64
+
+_STREAMS = "host string, stream string, pages long"
+_BLOCKS = "page_id long, url string, host string, slots array<string>, texts array<string>, links array<long>"
+_SLOTS = "host string, value string, pages long, low long, high long, chars long, link_chars long"
 
 
 def host(url):
@@ -62,39 +75,65 @@ def host(url):
 def named(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name in a path, and whether it lies beside the main text.
 
-    Names of elements that only a word marks begin with ``~``. A word says
+    Names of forms and of elements that only a word marks begin with ``~``. A word says
     nothing about the elements that hold the page or its main text.
     """
     words = {w.lower() for m in _MARKS.findall(attributes) for w in _PARTS.findall("".join(m))} if "=" in attributes else set()
     name = tag + "".join(f".{w}" for w in sorted(words) if not w.isdigit())
     if tag in BESIDE_TAGS:
         return name, True
-    marked = tag not in HOLDERS and bool(words & BESIDE_WORDS)
+    marked = tag == "form" or tag not in HOLDERS and bool(words & BESIDE_WORDS)
     return "~" * marked + name, False
 
 
-def read(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
-    """The stream of a page, and its blocks as (slot, text, characters in links).
+class Element:
+    """An open element: its tag, name, place in the stream, and the plain inline elements open within."""
+
+    def __init__(self, tag: str, name: str, beside: bool, place: int, around: tuple[list[str], int] | None):
+        self.tag, self.name, self.beside, self.place, self.around = tag, name, beside, place, around
+        self.inline: list[str] = []
+
+
+class Block(NamedTuple):
+    """One block of text: the names and places of the elements around it, and how much of it is in links."""
+
+    slot: str
+    places: tuple[int, ...]
+    text: str
+    linked: int
+
+
+def read(page: str | None) -> tuple[list[str], list[Block]]:
+    """The stream of a page, and its blocks.
 
     The slot of a block is the path of elements around it. Slots in elements
-    that always lie beside the main text begin with ``!``. Unclosed and surplus tags are tolerated.
+    that always lie beside the main text begin with ``!``. Unclosed and surplus
+    tags are tolerated. A marked inline element is a block of its own, and the
+    text around it stays in one.
     """
-    stream, blocks, stack, text = [], [], [], []
+    stream: list[str] = []
+    blocks: list[Block] = []
+    stack = [Element("", "", False, -1, None)]
+    text: list[str] = []
     linked = depth = at = 0
 
     def end_block() -> None:
         nonlocal linked
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            slot = ("!" if any(x[2] for x in stack) else "") + "/".join(x[1] for x in stack)
-            blocks.append((slot, words, min(linked, len(words))))
+            slot = ("!" if any(x.beside for x in stack) else "") + "/".join(x.name for x in stack[1:])
+            blocks.append(Block(slot, tuple(x.place for x in stack[1:]), words, min(linked, len(words))))
             stream.append(f"#{slot}")
         text.clear()
         linked = 0
 
     def leave(i: int) -> None:
-        end_block()
-        del stack[i:]
+        nonlocal text, linked
+        while len(stack) > i:
+            end_block()
+            last = stack.pop()
+            if last.around:
+                text, linked = last.around
 
     page = page or ""
     for m in _TOKEN.finditer(page):
@@ -108,8 +147,11 @@ def read(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
         if m[2]:
             if tag == "a":
                 depth = max(0, depth - 1)
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+            if tag in stack[-1].inline:
+                stack[-1].inline.remove(tag)
+                continue
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag == tag:
                     leave(i)
                     if tag not in CLOSED_BY and tag != "p":
                         stream.append(f"/{tag}")
@@ -126,28 +168,36 @@ def read(page: str | None) -> tuple[list[str], list[tuple[str, str, int]]]:
         name, beside = named(tag, m[4])
         if tag == "a":
             depth += 1
-        if tag in INLINE and name[0] != "~":
-            continue
-        end_block()
-        if stack and (stack[-1][0] == "p" and tag not in INLINE or tag in CLOSED_BY.get(stack[-1][0], ())):
-            leave(len(stack) - 1)
-        stack.append((tag, name, beside))
+        around = None
+        if tag in INLINE:
+            if name[0] != "~":
+                stack[-1].inline.append(tag)
+                continue
+            around, text, linked = (text, linked), [], 0
+        else:
+            end_block()
+            if stack[-1].tag == "p" or tag in CLOSED_BY.get(stack[-1].tag, ()):
+                leave(len(stack) - 1)
+        stack.append(Element(tag, name, beside, len(stream), around))
         stream.append(name)
     text.append(page[at:])
+    leave(1)
     end_block()
     return stream, blocks
 
 
-def template(name: str, blocks: list[tuple[str, str, int]]) -> str:
+def template(name: str, blocks: list[Block]) -> str:
     """The host ``name`` with the outer elements around the text of a page."""
-    outer = {"/".join([x for x in slot.split("/") if not _LEAF.match(x)][:4]) for slot, _, _ in blocks if slot[:1] != "!" and "~" not in slot}
+    outer = {"/".join([x for x in b.slot.split("/") if not _LEAF.match(x)][:4]) for b in blocks if b.slot[:1] != "!" and "~" not in b.slot}
     return "\n".join([name, *sorted(outer)])
 
 
-def folded(stream: list[str]) -> list[str]:
-    """Folds adjacent repetitions of up to six tokens to one group, marked ``+``."""
+def fold(stream: list[str]) -> tuple[list[str], list[int]]:
+    """Folds adjacent repetitions of up to six tokens to one group, marked ``+``; also says how many tokens each result holds."""
+    held = [1] * len(stream)
     for period in range(1, 7):
         out: list[str] = []
+        sizes: list[int] = []
         i = 0
         while i < len(stream):
             part = stream[i:i + period]
@@ -156,12 +206,18 @@ def folded(stream: list[str]) -> list[str]:
                 n += 1
             if n > 1 and len(part) == period:
                 out.append(group(part, "+"))
+                sizes.append(sum(held[i:i + n * period]))
                 i += n * period
             else:
                 out.append(stream[i])
+                sizes.append(held[i])
                 i += 1
-        stream = out
-    return stream
+        stream, held = out, sizes
+    return stream, held
+
+
+def folded(stream: list[str]) -> list[str]:
+    return fold(stream)[0]
 
 
 def group(tokens: list[str], mark: str) -> str:
@@ -193,8 +249,23 @@ def infer(streams: list[str]) -> str:
     return "\n".join(wrapper)
 
 
-def slots_in(wrapper: str) -> list[str]:
-    return re.findall(r"#([^\s()+*?]*)", wrapper)
+@lru_cache(maxsize=4096)
+def places_in(wrapper: str, stream: str) -> list[str]:
+    """Where each token of a folded stream lies in a wrapper: its number there, with ``+`` in repeated groups."""
+    own, whole = ([t for t in x.split("\n") if t] for x in (stream, wrapper))
+    found = [""] * len(own)
+    matcher = SequenceMatcher(None, [t.rstrip("+*?") for t in own], [t.rstrip("+*?") for t in whole], autojunk=False)
+    for i, k, n in matcher.get_matching_blocks():
+        for j in range(n):
+            found[i + j] = f"{k + j}{'+' * (whole[k + j][-1] in '+*')}"
+    return found
+
+
+def numbered_slots(held: list[int], blocks: list[Block]) -> list[str]:
+    """The slots of ``blocks`` with each element's place in the folded stream, as in ``body@0/div@7/p@9``."""
+    place = [i for i, n in enumerate(held) for _ in range(n)]
+    return ["!" * (b.slot[:1] == "!") + "/".join(f"{name}@{place[i]}" for name, i in zip(b.slot.lstrip("!").split("/"), b.places))
+            for b in blocks]
 
 
 def set_aside(slots: pd.DataFrame) -> set[str]:
@@ -210,67 +281,109 @@ def set_aside(slots: pd.DataFrame) -> set[str]:
 
 
 def main_slots(slots: pd.DataFrame) -> list[str]:
-    """The slots of the main text: those in an article, or else in the smallest element with most of the unlinked text."""
+    """The slots of the main text: all in the smallest element with most of the text that varies and is no link.
+
+    ``slots`` has value, chars, link_chars and varies. Where no text varies, as on a single page, all of it counts.
+    """
     own = slots[~slots["value"].str.startswith("!").astype(bool)]
     own = own[~own["value"].isin(set_aside(own))]
-    inside = own[own["value"].str.contains(MAIN).astype(bool)]
-    if inside["chars"].sum():
-        return inside["value"].tolist()
     own = own[own["link_chars"] * 2 <= own["chars"]]
+    counts = own["varies"] if own["varies"].any() else ~own["varies"]
     weight: Counter = Counter()
-    for slot, chars, links in zip(own["value"], own["chars"], own["link_chars"]):
+    for slot, chars in zip(own["value"], (own["chars"] - own["link_chars"]) * counts):
         path = slot.split("/")
         for i in range(len(path) + 1):
-            weight["/".join(path[:i])] += chars - links
+            weight["/".join(path[:i])] += chars
     near = max((p for p in weight if weight[p] >= 0.7 * weight[""]), key=lambda p: (p.count("/") + bool(p), p), default="")
-    if re.search(r"(?:^|/)(?:p|h\d|li|blockquote|pre)[^/]*$", near):
+    # Paragraphs, and elements that repeat, are parts of a text.
+    while near and (near[-1] == "+" or _LEAF.match(near.rpartition("/")[2].replace("@", "."))):
         near = near.rpartition("/")[0]
     return [s for s in own["value"] if not near or s == near or s.startswith(near + "/")]
 
 
 def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts equal streams, and the text of each slot, by template."""
+    """Counts equal streams by template."""
     for batch in batches:
         streams: Counter = Counter()
-        slots: dict[tuple[str, str], list[int]] = {}
         for name, page in zip(batch["host"], batch["html"]):
             stream, blocks = read(page)
-            name = template(name, blocks)
-            streams[name, "\n".join(folded(stream))] += 1
-            for slot, text, linked in blocks:
-                size = slots.setdefault((name, slot), [0, 0])
-                size[0] += len(text)
-                size[1] += linked
-        yield pd.DataFrame([(h, "stream", s, n, 0, 0) for (h, s), n in streams.items()]
-                           + [(h, "slot", s, 0, *n) for (h, s), n in slots.items()],
-                           columns=["host", "kind", "value", "pages", "chars", "link_chars"])
+            streams[template(name, blocks), "\n".join(folded(stream))] += 1
+        yield pd.DataFrame([(*key, n) for key, n in streams.items()], columns=["host", "stream", "pages"])
 
 
 def merge(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["pages", "value"], ascending=[False, True])
-    return pd.DataFrame({"host": rows["host"].iloc[:1], "kind": "stream", "value": infer(rows["value"].tolist()),
-                         "pages": rows["pages"].sum(), "chars": 0, "link_chars": 0})
+    rows = rows.sort_values(["pages", "stream"], ascending=[False, True])
+    return pd.DataFrame({"host": rows["host"].iloc[:1], "stream": infer(rows["stream"].tolist()), "pages": rows["pages"].sum()})
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """The wrapper (``stream``) of every template (``host``) of ``pages`` (host, html)."""
+    left = stored(pages.select("host", "html").mapInPandas(summarise, _STREAMS)
+                  .groupBy("host", "stream").agg(F.sum("pages").alias("pages")), "page-streams")
+    while True:
+        sizes = left.groupBy("host").agg(F.count("*").alias("n")).where("n > 1").withColumnRenamed("host", "of")
+        if sizes.isEmpty():
+            return left
+        dealt = left.join(sizes, F.col("host") == F.col("of"), "left").withColumn(
+            "part", F.pmod(F.xxhash64("stream"), F.ceil(F.col("n") / TOGETHER)))
+        left = stored(dealt.where("n is null").select("host", "stream", "pages").union(
+            dealt.where("n > 1").select("host", "part", "stream", "pages").groupBy("host", "part").applyInPandas(
+                lambda rows: merge(rows), _STREAMS)), "page-streams")
+
+
+def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The template, folded stream and blocks of every page."""
+    for batch in batches:
+        out = []
+        for page_id, url, name, page in zip(batch["page_id"], batch["url"], batch["host"], batch["html"]):
+            stream, blocks = read(page)
+            tokens, held = fold(stream)
+            out.append((page_id, url, template(name, blocks), numbered_slots(held, blocks),
+                        [b.text for b in blocks], [b.linked for b in blocks], "\n".join(tokens)))
+        yield pd.DataFrame(out, columns=["page_id", "url", "host", "slots", "texts", "links", "stream"]).astype({"page_id": "Int64"})
 
 
-def decide(rows: pd.DataFrame) -> pd.DataFrame:
-    wrapper = merge(rows[rows["kind"] == "stream"])["value"].iloc[0]
-    slots = rows[(rows["kind"] == "slot") & rows["value"].isin(slots_in(wrapper))]
-    return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": wrapper, "main": [main_slots(slots)]})
+def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbers the elements of every slot by their places in the wrapper of the template."""
+    for batch in batches:
+        slots = []
+        for own, stream, wrapper in zip(batch["slots"], batch["stream"], batch["wrapper"]):
+            place = places_in(wrapper, stream)
+            slots.append([re.sub(r"(?<=@)\d+", lambda m: place[int(m[0])], slot) for slot in own])
+        yield batch.drop(columns=["stream", "wrapper"]).assign(slots=slots)
 
 
-def infer_wrappers(pages: DataFrame, parts: int = 32) -> DataFrame:
-    """Wrapper and main text slots of every template of ``pages`` (host, html); ``host`` then names the template.
+def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How much text each slot of a template has, and the least and greatest hash of what a page has there."""
+    for batch in batches:
+        found: dict[tuple[str, str], list[int]] = {}
+        for name, slots, texts, links in zip(batch["host"], batch["slots"], batch["texts"], batch["links"]):
+            own: dict[str, list[int]] = {}
+            for slot, text, linked in zip(slots, texts, links):
+                size = own.setdefault(slot, [0, 0, 0])
+                size[:] = zlib.crc32(text.encode("utf-8", "surrogatepass"), size[0]), size[1] + len(text), size[2] + linked
+            for slot, (mark, chars, linked) in own.items():
+                pages, low, high, *sums = found.get((name, slot), (0, mark, mark, 0, 0))
+                found[name, slot] = [pages + 1, min(low, mark), max(high, mark), sums[0] + chars, sums[1] + linked]
+        yield pd.DataFrame([(*key, *n) for key, n in found.items()],
+                           columns=["host", "value", "pages", "low", "high", "chars", "link_chars"])
 
-    The streams of a template are first aligned in ``parts`` groups, then the
-    resulting wrappers with one another.
-    """
-    sizes = [F.sum(c).alias(c) for c in ("pages", "chars", "link_chars")]
-    counted = stored(pages.select("host", "html").mapInPandas(summarise, _STREAMS)
-                     .groupBy("host", "kind", "value").agg(*sizes), "page-streams")
-    streams = (counted.where("kind = 'stream'").groupBy("host", F.pmod(F.xxhash64("value"), F.lit(parts)))
-               .applyInPandas(lambda rows: merge(rows), _STREAMS))
-    return (streams.union(counted.where("kind = 'slot'")).groupBy("host")
-            .applyInPandas(lambda rows: decide(rows), "host string, wrapper string, main array<string>"))
+
+def decide(slots: pd.DataFrame) -> pd.DataFrame:
+    slots = slots.assign(varies=(slots["pages"] == 1) | (slots["low"] != slots["high"]))
+    return pd.DataFrame({"host": slots["host"].iloc[:1], "main": [main_slots(slots)]})
+
+
+def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for slots, texts, links, main in zip(batch["slots"], batch["texts"], batch["links"], batch["main"]):
+            chosen = set(main) if main is not None else set()
+            if chosen.isdisjoint(slots):
+                own = pd.DataFrame({"value": slots, "chars": [len(t) for t in texts], "link_chars": links})
+                chosen = set(main_slots(own.groupby("value", as_index=False).sum().assign(varies=True))) if len(own) else set()
+            out.append("\n".join(text for slot, text in zip(slots, texts) if slot in chosen))
+        yield batch[["page_id", "url"]].assign(text=out, n_chars=[len(t) for t in out])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -282,30 +395,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     text. Pages without a host in their URL count as one host.
     """
     known = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    wrappers = stored(infer_wrappers(known), "wrappers").select(F.col("host").alias("of"), "main")
-
-    def blocks_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            blocks = [read(page)[1] for page in batch["html"]]
-            yield batch[["page_id", "url"]].assign(
-                host=[template(name, own) for name, own in zip(batch["host"], blocks)],
-                slots=[[b[0] for b in own] for own in blocks], texts=[[b[1] for b in own] for own in blocks],
-                links=[[b[2] for b in own] for own in blocks])
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for slots, texts, links, main in zip(batch["slots"], batch["texts"], batch["links"], batch["main"]):
-                chosen = set(main) if main is not None else set()
-                if chosen.isdisjoint(slots):
-                    own = pd.DataFrame({"value": slots, "chars": [len(t) for t in texts], "link_chars": links})
-                    chosen = set(main_slots(own.groupby("value", as_index=False).sum())) if len(own) else set()
-                out.append("\n".join(text for slot, text in zip(slots, texts) if slot in chosen))
-            yield batch[["page_id", "url"]].assign(text=out, n_chars=[len(t) for t in out])
-
-    read_pages = known.mapInPandas(
-        blocks_of, "page_id long, url string, host string, slots array<string>, texts array<string>, links array<long>")
-    return (read_pages.join(wrappers, F.col("host") == F.col("of"), "left")
+    wrappers = infer_wrappers(known).select(F.col("host").alias("of"), F.col("stream").alias("wrapper"))
+    blocks = stored(known.mapInPandas(split, f"{_BLOCKS}, stream string").join(wrappers, F.col("host") == F.col("of")).drop("of")
+                    .mapInPandas(match, _BLOCKS), "page-blocks")
+    slots = blocks.select("host", "slots", "texts", "links").mapInPandas(measure, _SLOTS).groupBy("host", "value").agg(
+        F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars"))
+    main = stored(slots.groupBy("host").applyInPandas(decide, "host string, main array<string>"), "main-slots")
+    return (blocks.join(main.withColumnRenamed("host", "of"), F.col("host") == F.col("of"), "left")
             .select("page_id", "url", "slots", "texts", "links", "main")
             .mapInPandas(extract, "page_id long, url string, text string, n_chars long"))
 

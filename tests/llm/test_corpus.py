@@ -220,6 +220,39 @@ def test_words_in_the_names_of_outer_elements_do_not_hide_the_text(spark):
     assert [r["text"] for r in found] == ["The main text."] * 3
 
 
+def page_texts(spark, pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_the_wrapper_tells_elements_without_names_apart(spark):
+    """Text that all pages share goes, though its elements are named like those of the main text; shared paragraphs within that stay."""
+    fixed = "<div><p>" + "We sell pumps of all sizes to customers everywhere. " * 9 + "</p><ul><li>Pumps</li></ul></div>"
+    pages = [f"<body>{fixed}<div><h1>Title {i}</h1>{f'<p>{text(30, i)}</p>' * (i % 3 + 1)}<p>All rights shared.</p></div>"
+             f"{'<div><p>Call us.</p></div>' if i % 2 else ''}</body>" for i in range(12)]
+    expected = ["\n".join([f"Title {i}", *[text(30, i)] * (i % 3 + 1), "All rights shared."]) for i in range(12)]
+    assert page_texts(spark, pages) == expected
+
+
+def test_templates_with_many_different_pages_are_aligned_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "TOGETHER", 3)
+    marks = ["h2", "ul", "pre", "table"]
+    pages = ["<body><div><p>Same on all pages, and longer than what differs between them.</p></div><section>"
+             + "".join(f"<{m}>{text(3, i)}</{m}>" for k, m in enumerate(marks) if i >> k & 1) + f"<p>{text(9, i)}</p></section></body>"
+             for i in range(16)]
+    found = page_texts(spark, pages)
+    assert all(t.endswith(text(9, i)) and "Same" not in t for i, t in enumerate(found))
+    assert [t.count("\n") for t in found] == [i.bit_count() for i in range(16)]
+
+
+def test_forms_icons_and_marked_words_within_a_text(spark):
+    assert page_texts(spark, ["<body><form><div><p>Before <svg/> and after, all of the main text.</p></div></form></body>"]) == [
+        "Before and after, all of the main text."]
+    assert page_texts(spark, ["<body><p>It begins <span class=share>Share <span>icon</span> now</span> and ends.</p>"
+                              "<form><p>Your name</p></form></body>"]) == ["It begins and ends."]
+
+
 def test_wrappers_fold_repetitions_and_differences():
     a, b = ["ul", "li", "li", "li", "/ul", "p"], ["ul", "li", "/ul", "div", "p"]
     assert wrappers.align(wrappers.folded(a), wrappers.folded(b)) == ["ul", "li+", "/ul", "div?", "p"]
