@@ -5,8 +5,9 @@ Pieces that fill a sequence stand alone. The others are dealt to partitions,
 and each partition is packed by best-fit decreasing. A lower bound on the
 number of sequences, from dual feasible functions, certifies a partition that
 meets it as optimal. Partitions with a gap give up the pieces of sequences
-that still have room; those of several partitions meet in one and are packed
-again, until the bound is met or one partition is left.
+that still have room; these are dealt anew to partitions of the same bounded
+size and packed again, until every bound is met or a round saves hardly any
+sequence.
 
 Only ids and lengths take part, so packing costs little beside tokenising.
 """
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 from fleetcast.llm.common import stored, table
 from fleetcast.llm.tokens import Encoder, ship
 
-#: Pieces packed together, and partitions whose open sequences meet in the next round.
-PIECES_PER_PARTITION, MEET = 50_000, 8
+#: About how many pieces are packed together.
+PIECES_PER_PARTITION = 50_000
+#: The last round is one that saves no more than this share of its sequences.
+HARDLY_ANY = 0.001
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = f"{_PIECES}, part long, sequence_id long, offset long, open boolean"
 
@@ -112,20 +115,24 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048) ->
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     done = pieces.where(F.col("length") == capacity).select(
         *columns[:5], (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    partial = pieces.where(F.col("length") < capacity)
-    parts = max(1, -(-partial.count() // PIECES_PER_PARTITION))
-    left = partial.select("*", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)).alias("part"),
-                          F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
-                          F.lit(True).alias("open"))
-    turn = 0
+    none = F.lit(0).cast("long")
+    left = pieces.where(F.col("length") < capacity).select("*", none.alias("sequence_id"), none.alias("offset"))
+    n, before, turn = left.count(), 0, 0
     while True:
-        placed = stored(left.groupBy("part").applyInPandas(
+        parts = max(1, -(-n // PIECES_PER_PARTITION))
+        # Sequences move whole, so that a partition never does worse than before.
+        dealt = left.withColumn("part", F.pmod(
+            F.xxhash64(F.lit(turn), *(["sequence_id"] if turn else ["doc_id", "piece", "ids_crc32"])), F.lit(parts)))
+        placed = stored(dealt.groupBy("part").applyInPandas(
             lambda rows: pack_partition(rows, capacity, turn), _PLACED), "packed")
-        if parts == 1:
+        is_open = F.col("open")
+        n, used, still_open = placed.agg(F.count_if(is_open), F.count_distinct("sequence_id"),
+                                         F.count_distinct(F.when(is_open, F.col("sequence_id")))).first()
+        if parts == 1 or not n or turn and before - used <= HARDLY_ANY * before:
             return done.union(placed.select(*columns))
-        done = done.union(placed.where(~F.col("open")).select(*columns))
-        left = placed.where("open").withColumn("part", F.floor(F.col("part") / MEET))
-        parts, turn = -(-parts // MEET), turn + 1
+        done = done.union(placed.where(~is_open).select(*columns))
+        left = placed.where(is_open).select(*columns)
+        before, turn = still_open, turn + 1
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
