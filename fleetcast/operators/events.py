@@ -16,7 +16,7 @@ from fleetcast import schemas as S
 from fleetcast.functions.literals import hours as hours_interval
 from fleetcast.functions.literals import ntz
 from fleetcast.functions.text import code_to_name, fold_text
-from fleetcast.functions.timekeys import bucket_end, bucket_floor, bucket_index, elapsed_days, micros
+from fleetcast.functions.timekeys import MICROS_PER_DAY, bucket_end, bucket_floor, bucket_index, elapsed_days, micros
 
 E, TS = S.ENTITY, S.TIME
 
@@ -251,23 +251,18 @@ def maintenance_effect(maint: DataFrame, failures: DataFrame, days: int = 30,
     Replacements and failures are folded and deduplicated per (machine,
     instant, component). A replacement counts as after a failure when a
     failure of the same component is logged at the same instant. Its window
-    is (replaced at, replaced at + ``days``]; each replacement is expanded to
-    the calendar days of its window and joined with failures on
-    (machine, component, day), so no machine's events are paired wholesale.
+    is (replaced at, replaced at + ``days``]. Both kinds of events form one
+    timeline per machine and component, on which a range frame counts the failures.
     """
-    rep = (maint.select(E, F.col(TS).alias("replaced_at"), fold_text("comp").alias("component"))
-           .where(F.col("component").isin(list(vocabulary))).distinct())
-    fl = (failures.select(E, TS, fold_text("failure").alias("component"))
-          .where(F.col("component").isin(list(vocabulary))).distinct())
-    logged = rep.join(fl.select(E, F.col(TS).alias("replaced_at"), "component", F.lit(True).alias("_f")),
-                      [E, "replaced_at", "component"], "left")
-    logged = logged.withColumn("after_failure", F.coalesce("_f", F.lit(False))).drop("_f")
-    end = F.timestamp_add("DAY", F.lit(days), F.col("replaced_at"))
-    spread = logged.withColumn("_day", F.explode(F.sequence(F.to_date("replaced_at"), F.to_date(end))))
-    hits = (spread.join(fl.withColumn("_day", F.to_date(TS)), [E, "component", "_day"])
-            .where((F.col(TS) > F.col("replaced_at")) & (F.col(TS) <= end))
-            .groupBy(E, "replaced_at", "component").agg(F.count(F.lit(1)).alias("_n")))
-    per = logged.join(hits, [E, "replaced_at", "component"], "left")
+    def timeline(events: DataFrame, name: str, failed: int) -> DataFrame:
+        folded = events.select(E, micros(TS).alias("_at"), fold_text(name).alias("component"))
+        return folded.where(F.col("component").isin(list(vocabulary))).distinct().withColumn("_failed", F.lit(failed))
+
+    by_time = Window.partitionBy(E, "component").orderBy("_at")
+    per = (timeline(maint, "comp", 0).unionByName(timeline(failures, "failure", 1))
+           .withColumn("after_failure", F.max("_failed").over(by_time.rangeBetween(0, 0)) == 1)
+           .withColumn("_n", F.sum("_failed").over(by_time.rangeBetween(1, days * MICROS_PER_DAY)))
+           .where("_failed = 0"))
     return (per.groupBy("component", "after_failure")
             .agg(F.count(F.lit(1)).alias("replacements"),
                  F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("failures_within"))

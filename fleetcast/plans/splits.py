@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcast import schemas as S
 from fleetcast.operators import splits as sp
+from fleetcast.operators.encoding import fit_vocabulary, sparse_features
 from fleetcast.operators.transforms import apply_transform, fit_transform
 from fleetcast.plans.features import LABELED_FEATURES_SQL, labeled_features_from
 from fleetcast.session import run_folder
@@ -190,3 +191,38 @@ SELECT split, machineID, datetime, failure,
   coalesce(place, -1) AS model_index,
   CAST(CAST(age >= q1 AS INTEGER) + CAST(age >= q2 AS INTEGER) + CAST(age >= q3 AS INTEGER) AS INTEGER) AS age_bucket
 FROM rows CROSS JOIN fitted LEFT JOIN models USING (model)""")
+
+
+def sparse_design_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-fold rows as sparse model inputs, in which each machine and machine model known from training has a place.
+
+    A place for every machine lets a model learn what is normal for it,
+    however large the fleet. Machines that training lacks have no entry.
+    """
+    t, lab = _labeled(spark, source_dir)
+    root = run_folder(spark, "sparse-design")
+    sp.time_split(lab, first_fold(t)).write.parquet(f"{root}/rows")
+    rows, texts = spark.read.parquet(f"{root}/rows"), ["model", E]
+    fit_vocabulary(rows.where("split = 'train'"), texts, root)
+    return sparse_features(rows, texts, root, sp.NUMERIC_FEATURES).select(
+        "split", E, TS, "failure", "features.size", "features.indices", "features.values")
+
+
+SPARSE_DESIGN_MATRIX_SQL = _over_labeled(f"""
+, rows AS (
+  SELECT CASE WHEN datetime < f.train_end THEN 'train' ELSE 'test' END AS split, l.*
+  FROM lab_all l, {_FIRST_FOLD} f
+  WHERE datetime < f.train_end OR (datetime >= f.test_start AND datetime < f.test_end)),
+vocabulary AS (
+  SELECT field, value, {len(sp.NUMERIC_FEATURES)} + row_number() OVER (ORDER BY field, value) - 1 AS place
+  FROM (SELECT DISTINCT 0 AS field, model AS value FROM rows WHERE split = 'train' AND model IS NOT NULL
+        UNION ALL SELECT DISTINCT 1, CAST(machineID AS VARCHAR) FROM rows WHERE split = 'train' AND machineID IS NOT NULL)),
+listed AS (
+  SELECT r.*, list_filter([
+    {", ".join(f"{{'i': {i}, 'v': coalesce(CAST({c} AS DOUBLE), 0)}}" for i, c in enumerate(sp.NUMERIC_FEATURES))},
+    {{'i': m.place, 'v': CAST(m.place IS NOT NULL AS DOUBLE)}}, {{'i': e.place, 'v': CAST(e.place IS NOT NULL AS DOUBLE)}}], lambda x: x.v <> 0) AS entries
+  FROM rows r LEFT JOIN vocabulary m ON m.field = 0 AND m.value = r.model
+  LEFT JOIN vocabulary e ON e.field = 1 AND e.value = CAST(r.machineID AS VARCHAR))
+SELECT split, machineID, datetime, failure, {len(sp.NUMERIC_FEATURES)} + (SELECT count(*) FROM vocabulary) AS size,
+  list_transform(entries, lambda x: x.i) AS indices, list_transform(entries, lambda x: x.v) AS "values"
+FROM listed""")

@@ -7,8 +7,12 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
+from fleetcast.functions.literals import ntz
 from fleetcast.plans.features import labeled_features_from
 from fleetcast.plans.explore import series_slice
+from fleetcast.plans.training import TrainingData
 from fleetcast.sources.tables import FleetTables
 
 
@@ -44,3 +48,14 @@ def test_slice_filters_reach_the_scan(spark, sf001):
     for f in ("EqualTo(machineID,40000000000)", "GreaterThan(datetime,2015-03-01T00:00)",
               "LessThan(datetime,2015-03-08T00:00)"):
         assert f in plan
+
+
+def test_a_fold_reads_only_its_months_and_columns(spark, sf001):
+    data = TrainingData(spark, sf001)
+    fold = data.folds()[0]
+    train, test = data.fold_rows(fold)
+    scan = _plan(test.select("machineID", "age"))
+    assert re.search(r"PartitionFilters: \[.*month", scan) and "volt_mean_72h" not in scan
+    rows = data.labeled
+    assert train.count() == rows.where(F.col("datetime") < ntz(fold.train_end)).count()
+    assert test.count() == rows.where((F.col("datetime") >= ntz(fold.test_start)) & (F.col("datetime") < ntz(fold.test_end))).count()

@@ -29,7 +29,8 @@ CASES = [
     (serving, "prediction_drift"), (serving, "failure_lead_time"),
     (ingest, "csv_fleet_scan"), (ingest, "csv_infer_ingest"), (ingest, "versioned_dataset"),
     (ingest, "parse_timestamps"), (ingest, "telemetry_upsert"),
-    (ingest, "baseline_validation"), (series, "unpivot_readings"), (splits, "transform_features"), (reliability, "component_survival"),
+    (ingest, "baseline_validation"), (series, "unpivot_readings"), (splits, "transform_features"), (splits, "sparse_design_matrix"),
+    (reliability, "component_survival"),
     (reliability, "failure_precursors"), (reliability, "prediction_outcomes"),
     (ingest, "category_drift"), (explore, "value_histograms"),
 ]
@@ -39,7 +40,7 @@ ODD = {"labeled_features", "telemetry_features", "days_since_replacement", "roll
        "rolling_error_sampled", "failure_labels", "align_repairs", "align_errors", "category_counts",
        "describe_numeric", "profile_columns", "telemetry_upsert", "parse_timestamps", "class_report",
        "prediction_drift", "auc_gate", "evaluate_and_approve", "preview", "resample_first", "densify_grid",
-       "sensor_outages", "unpivot_readings", "transform_features", "component_survival", "failure_precursors",
+       "sensor_outages", "unpivot_readings", "transform_features", "sparse_design_matrix", "maintenance_effect", "component_survival", "failure_precursors",
        "prediction_outcomes", "baseline_validation", "category_drift", "value_histograms"}
 
 
