@@ -201,12 +201,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     least = percent / 100 - 5 * (0.85 * 0.15 / MINIMA) ** 0.5 / 0.75
     pairs = stored(follows.join(bits.toDF("doc", "doc_bits"), "doc").join(bits.toDF("leader", "leader_bits"), "leader")
                    .where((F.col("crowd") > 2) | (equal_share(F.col("doc_bits"), F.col("leader_bits")) >= least))
-                   .select("leader", "doc", "crowd"), "pairs")
+                   .select("leader", "doc", "crowd", F.pmod(F.xxhash64("doc"), F.ceil(F.col("crowd") / BLOCK)).alias("block")), "pairs")
 
     wanted = pairs.select("doc").union(pairs.select("leader")).distinct()
     read = stored(texts.join(wanted, F.col("doc_id") == F.col("doc"), "left_semi"), "texts")
+    # Every block of followers gets a copy of the leader's text, so that no task has to read a whole large group.
+    leading = pairs.select("leader", "block").distinct().join(read.toDF("leader", "leader_text"), "leader")
     compared = stored(
-        pairs.join(read.toDF("doc", "text"), "doc").join(read.toDF("leader", "leader_text"), "leader")
+        pairs.join(read.toDF("doc", "text"), "doc").join(leading, ["leader", "block"])
         .mapInPandas(lambda it: compare_with_leader(it, width, percent),
                      "leader long, doc long, n long, linked boolean, differs binary"), "compared")
 
