@@ -9,7 +9,8 @@ that still have room; these are dealt anew to partitions of the same bounded
 size and packed again, until every bound is met or a round saves hardly any
 sequence.
 
-Only ids and lengths take part, so packing costs little beside tokenising.
+Only numbers and lengths of pieces take part, so packing costs little beside
+tokenising. The token ids are stored once and join their places at the end.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ PIECES_PER_PARTITION = 50_000
 #: The last round is one that saves no more than this share of its sequences.
 HARDLY_ANY = 0.001
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_PLACED = f"{_PIECES}, part long, sequence_id long, offset long, open boolean"
+_PLACED = f"{_PIECES}, row long, part long, sequence_id long, offset long, open boolean"
 
 
 def cut(batches: Iterator[pd.DataFrame], tokenizer: str, end: int, capacity: int) -> Iterator[pd.DataFrame]:
@@ -42,8 +43,8 @@ def cut(batches: Iterator[pd.DataFrame], tokenizer: str, end: int, capacity: int
             ids = encoder.ids(text) + stop
             for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                 piece = ids[at:at + 4 * capacity]
-                out.append((doc, i, at // 4, len(piece) // 4, zlib.crc32(piece)))
-        yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+                out.append((doc, i, at // 4, len(piece) // 4, zlib.crc32(piece), piece))
+        yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
@@ -106,15 +107,24 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048) ->
     """Packs the whole texts of ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     ``tokenizer`` is the path of a tokenizer file; ``end`` closes each document.
-    Returns per piece doc_id, piece, start, length, ids_crc32, sequence_id and
-    offset. A null or empty text is its end token alone. Repeated rows are
+    Returns per piece doc_id, piece, start, length, ids_crc32, sequence_id,
+    offset and its token ids as little-endian 32-bit integers. The ids of a
+    sequence are those of its pieces by ascending offset. A null or empty text is its end token alone. Repeated rows are
     packed as often as they come. An empty table gives an empty result.
     """
     name = ship(docs.sparkSession, tokenizer)
-    pieces = stored(docs.select("doc_id", "text").mapInPandas(lambda it: cut(it, name, end, capacity), _PIECES), "pieces")
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    cuts = docs.select("doc_id", "text").mapInPandas(lambda it: cut(it, name, end, capacity), f"{_PIECES}, ids binary")
+    whole = stored(cuts.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = place(whole.drop("ids"), capacity).select(F.col("row").alias("of"), "sequence_id", "offset")
+    return whole.join(places, F.col("row") == F.col("of")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
+
+
+def place(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Gives every piece a sequence and its offset there."""
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", "row", "sequence_id", "offset"]
     done = pieces.where(F.col("length") == capacity).select(
-        *columns[:5], (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+        *columns[:6], (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     none = F.lit(0).cast("long")
     left = pieces.where(F.col("length") < capacity).select("*", none.alias("sequence_id"), none.alias("offset"))
     n, before, turn = left.count(), 0, 0
@@ -136,8 +146,8 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048) ->
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Packs all documents into sequences of 2048 tokens."""
-    return packed_corpus(spark, table(spark, source_dir, "documents"), source_dir, tokenizers)
+    """Where every piece of the documents lies in sequences of 2048 tokens, with a checksum of its ids."""
+    return packed_corpus(spark, table(spark, source_dir, "documents"), source_dir, tokenizers).drop("ids")
 
 
 def packed_corpus(spark: SparkSession, docs: DataFrame, source_dir: str, tokenizers: str | None = None) -> DataFrame:

@@ -154,6 +154,14 @@ def test_packing_is_whole_gapless_and_as_good_as_in_one_partition(docs, monkeypa
     assert lengths.ngroups <= packing.best_fit(rows["length"].to_numpy(), 512)[0].max() + 2
 
 
+def test_packed_sequences_hold_the_token_ids(docs):
+    rows = packing.pack(docs, tokenizer("word_bpe_49k.json"), capacity=512).toPandas()
+    own = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    for r in docs.collect():
+        found = b"".join(rows[rows["doc_id"] == r["doc_id"]].sort_values("piece")["ids"])
+        assert np.frombuffer(found, "<u4").tolist() == [*own.encode(r["text"] or "", add_special_tokens=False).ids, 0]
+
+
 def test_lower_bound_never_exceeds_the_best_packing():
     assert packing.fewest_bins(np.array([6, 6, 6]), 10) == 3
     assert packing.fewest_bins(np.array([5, 5, 4, 6]), 10) == 2
