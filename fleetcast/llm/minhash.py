@@ -145,12 +145,12 @@ def components(edges: DataFrame) -> DataFrame:
 
     Alternates between linking every node's larger neighbours, then its
     smaller ones, to its smallest neighbour, until nothing changes. Paths
-    shrink by half or better in each turn.
+    shrink by half or better in each turn. Links stay on the executors, however many there are.
     """
     def turn(pairs: DataFrame, larger: bool) -> DataFrame:
         near = pairs.union(pairs.select("b", "a")).toDF("u", "v") if larger else pairs.toDF("u", "v")
         least = near.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        moved = near.join(least, "u")
+        moved = near.join(least.hint("merge"), "u")
         if larger:
             return moved.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
         return (moved.select(F.col("v").alias("a"), F.col("m").alias("b"))

@@ -17,6 +17,9 @@ at most one bit, and so on around the ring.
    all pairs. A crowded meeting place is split into parts, and every two parts
    meet in a group of their own.
 4. Links are joined to components.
+
+Tables that grow with the documents are joined by sorting both sides, never by
+sending one through the driver.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import stored, table
@@ -84,23 +87,26 @@ def chains(apart: int) -> np.ndarray:
     return np.array([[sum(bits[(i + j) % ring] for j in range(n + 1)) for n in range(ring)] for i in range(ring)], np.uint64)
 
 
-def posts(mark: Column, apart: int) -> Column:
-    """Where a fingerprint is posted: for every first segment, its chain of two and that chain's one-bit neighbours."""
-    def part(a: int, n: int) -> Column:
-        return F.shiftrightunsigned(mark, a).bitwiseAND(F.lit((1 << n) - 1))
+def post(marks: np.ndarray, apart: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Where fingerprints are posted: first segment, fingerprints and posts, which are the bits of a chain of two or a neighbour's."""
+    ring, pairs = segments(apart), chains(apart)[:, 1]
+    for i, pair in enumerate(pairs):
+        own, (a, n) = marks & pair, ring[(i + 1) % len(ring)]
+        yield i, marks, own
+        odd = np.bitwise_count(own & np.uint64(((1 << n) - 1) << a)) % 2 == 1
+        for bit in range(a, a + n):
+            yield i, marks[odd], own[odd] ^ np.uint64(1 << bit)
 
-    ring, out = segments(apart), []
-    for i, own in enumerate(ring):
-        first, (a, n) = part(*own), ring[(i + 1) % len(ring)]
-        second = part(a, n)
 
-        def post(value: Column) -> Column:
-            return F.struct(F.lit(i).alias("start"), F.xxhash64(F.lit(i), first, value).alias("post"))
+def posted(marks: DataFrame, apart: int) -> DataFrame:
+    """Every fingerprint with its posts."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, mark, at in post(batch["fingerprint"].to_numpy().view(np.uint64), apart):
+                yield pa.record_batch([pa.array(np.full(len(mark), start, np.int32)), pa.array(mark.view(np.int64)),
+                                       pa.array(at.view(np.int64))], ["start", "fingerprint", "post"])
 
-        out.append(F.array(post(second)))
-        out.append(F.when(F.bit_count(second) % 2 == 1, F.array(*[post(second.bitwiseXOR(F.lit(1 << b))) for b in range(n)]))
-                   .otherwise(F.array().cast("array<struct<start:int,post:bigint>>")))
-    return F.concat(*out)
+    return marks.select("fingerprint").mapInArrow(each, "start int, fingerprint long, post long")
 
 
 def viable(differences: np.ndarray, ring: np.ndarray) -> np.ndarray:
@@ -151,14 +157,14 @@ def close_pairs(marks: DataFrame, apart: int) -> DataFrame:
 
     ``marks`` holds every fingerprint once.
     """
-    posted = marks.select("fingerprint", F.inline(posts(F.col("fingerprint"), apart)))
-    crowds = posted.groupBy("post").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    posts = posted(marks, apart)
+    crowds = posts.groupBy("start", "post").agg(F.count("*").alias("crowd")).where("crowd > 1")
     # Parts i and j of a crowd meet in group (i, j); a crowd of one part meets in group (0, 0).
-    met = (posted.join(crowds, "post").withColumn("parts", F.ceil(F.col("crowd") / PART).cast("int"))
+    met = (posts.join(crowds.hint("merge"), ["start", "post"]).withColumn("parts", F.ceil(F.col("crowd") / PART).cast("int"))
            .withColumn("own", F.pmod(F.xxhash64("fingerprint"), "parts").cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
            .where("parts = 1 or own != other")
-           .select("start", "fingerprint", F.xxhash64("post", F.least("own", "other"), F.greatest("own", "other")).alias("group")))
+           .select("start", "fingerprint", F.xxhash64("start", "post", F.least("own", "other"), F.greatest("own", "other")).alias("group")))
     ring = chains(apart)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,11 +197,11 @@ def similar_fingerprints(docs: DataFrame, width: int = 5, apart: int = 4) -> Dat
     signed = stored(with_fingerprints(docs, width), "fingerprints")
     classes = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     labels = components(stored(close_pairs(classes.select("fingerprint"), apart), "fingerprint-links"))
-    joined = classes.join(labels, F.col("fingerprint") == F.col("node"), "left").withColumn(
+    joined = classes.join(labels.hint("merge"), F.col("fingerprint") == F.col("node"), "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     names = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.select(F.col("fingerprint").alias("of"), "component").join(names, "component").select("of", "component_id")
-    return (signed.join(named, F.col("fingerprint") == F.col("of"))
+    named = joined.select(F.col("fingerprint").alias("of"), "component").join(names.hint("merge"), "component").select("of", "component_id")
+    return (signed.join(named.hint("merge"), F.col("fingerprint") == F.col("of"))
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept")))
 

@@ -73,6 +73,13 @@ def test_many_close_fingerprints_are_joined_without_all_pairs(spark):
     assert reached == near
 
 
+def test_fingerprint_tables_do_not_pass_through_the_driver(spark, rows, capsys):
+    simhash.similar_fingerprints(spark.createDataFrame(rows, DOCS)).explain()
+    simhash.close_pairs(spark.createDataFrame([(1,), (3,)], "fingerprint long"), 4).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_ranked_documents_equal_scoring_all(spark, rows, monkeypatch):
     monkeypatch.setattr(lexical, "QUERY_BLOCK", 400)  # several blocks of queries
     items = [(1, text(30, 900)), (2, text(20, 5) + " end3 end3"), (3, None), (4, ""), (5, "éé"), (6, "É5 Ö abc ABC äö ÄÖ"), (7, text(200, 1)),
