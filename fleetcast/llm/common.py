@@ -22,10 +22,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes a frame to the session's shared storage and reads it back.
 
     Later jobs then start from files that survive lost executors instead of
-    computing the frame again.
+    computing the frame again. Texts and ids are compressed well, as several
+    such frames are kept at the same time.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

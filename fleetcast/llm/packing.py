@@ -11,6 +11,8 @@ sequence.
 
 Only numbers and lengths of pieces take part, so packing costs little beside
 tokenising. The token ids are stored once and join their places at the end.
+On that way their bytes are kept by place value: the upper ones, mostly zero,
+then lie together and compress to almost nothing.
 """
 
 from __future__ import annotations
@@ -35,6 +37,16 @@ _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = f"{_PIECES}, row long, part long, sequence_id long, offset long, open boolean"
 
 
+def by_place_value(ids: bytes) -> bytes:
+    """All lowest bytes of 32-bit ids, then all second ones, and so on."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def whole_ids(parted: pd.Series) -> pd.Series:
+    """Undoes ``by_place_value``."""
+    return parted.map(lambda own: np.frombuffer(own, np.uint8).reshape(4, -1).T.tobytes())
+
+
 def cut(batches: Iterator[pd.DataFrame], tokenizer: str, end: int, capacity: int) -> Iterator[pd.DataFrame]:
     encoder, stop = Encoder(tokenizer, spaces_count=False), end.to_bytes(4, "little")
     for batch in batches:
@@ -43,7 +55,7 @@ def cut(batches: Iterator[pd.DataFrame], tokenizer: str, end: int, capacity: int
             ids = encoder.ids(text) + stop
             for i, at in enumerate(range(0, len(ids), 4 * capacity)):
                 piece = ids[at:at + 4 * capacity]
-                out.append((doc, i, at // 4, len(piece) // 4, zlib.crc32(piece), piece))
+                out.append((doc, i, at // 4, len(piece) // 4, zlib.crc32(piece), by_place_value(piece)))
         yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
 
@@ -116,8 +128,8 @@ def pack(docs: DataFrame, tokenizer: str, end: int = 0, capacity: int = 2048) ->
     cuts = docs.select("doc_id", "text").mapInPandas(lambda it: cut(it, name, end, capacity), f"{_PIECES}, ids binary")
     whole = stored(cuts.withColumn("row", F.monotonically_increasing_id()), "pieces")
     places = place(whole.drop("ids"), capacity).select(F.col("row").alias("of"), "sequence_id", "offset")
-    return whole.join(places, F.col("row") == F.col("of")).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
+    placed = whole.join(places, F.col("row") == F.col("of")).withColumn("ids", F.pandas_udf(whole_ids, "binary")("ids"))
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
 
 
 def place(pieces: DataFrame, capacity: int) -> DataFrame:

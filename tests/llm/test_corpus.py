@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetcast.llm import (arrowfiles, language, minhash, mixing, neighbours, packing, pseudonyms, quality, toxicity,
+from fleetcast.llm import (arrowfiles, common, language, minhash, mixing, neighbours, packing, pseudonyms, quality, toxicity,
                            wrappers)
 from fleetcast.llm.common import n_words
 
@@ -162,6 +162,22 @@ def test_packed_sequences_hold_the_token_ids(docs):
         assert np.frombuffer(found, "<u4").tolist() == [*own.encode(r["text"] or "", add_special_tokens=False).ids, 0]
 
 
+def test_token_ids_take_little_room_on_their_way(spark, monkeypatch):
+    written = []
+
+    def noted(df, name):
+        out = common.stored(df, name)
+        written.append((name, sum(os.path.getsize(f.removeprefix("file://")) for f in out.inputFiles())))
+        return out
+
+    monkeypatch.setattr(packing, "stored", noted)
+    # Words that never come again, so that only the layout of their ids can save room.
+    letters = np.random.default_rng(2).choice(list("abcdefghijklmnopqrstuvwxyz "), (8, 20_000))
+    df = spark.createDataFrame([(i, "".join(own)) for i, own in enumerate(letters)], "doc_id long, text string").coalesce(1)
+    tokens = packing.pack(df, tokenizer("word_bpe_49k.json")).agg(F.sum("length")).first()[0]
+    assert dict(written)["pieces"] < 2.2 * tokens
+
+
 def test_lower_bound_never_exceeds_the_best_packing():
     assert packing.fewest_bins(np.array([6, 6, 6]), 10) == 3
     assert packing.fewest_bins(np.array([5, 5, 4, 6]), 10) == 2
