@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.literals import ntz
 from fleetcast.plans.features import labeled_features_from
 from fleetcast.plans.explore import series_slice
+from fleetcast.plans import training
 from fleetcast.plans.training import TrainingData
 from fleetcast.sources.tables import FleetTables
 
@@ -59,3 +60,18 @@ def test_a_fold_reads_only_its_months_and_columns(spark, sf001):
     rows = data.labeled
     assert train.count() == rows.where(F.col("datetime") < ntz(fold.train_end)).count()
     assert test.count() == rows.where((F.col("datetime") >= ntz(fold.test_start)) & (F.col("datetime") < ntz(fold.test_end))).count()
+
+
+def test_labelled_rows_are_computed_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    made = spark.range(0, 1000, 1, 4).select((F.col("id") % 7).alias("machineID"), F.timestamp_add(
+        "HOUR", F.col("id").cast("int"), ntz("2015-01-20 00:00:00")).alias("datetime"))
+    monkeypatch.setattr(training, "labeled_features_from", lambda tables: made.mapInPandas(counted, made.schema))
+    data = TrainingData(spark, "unread")
+    assert data.labeled.exceptAll(made).count() == 0 and data.labeled.count() == seen.value == 1000
